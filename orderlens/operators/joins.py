@@ -69,10 +69,20 @@ def enrich_orders(clean: DataFrame, products: DataFrame, customers: DataFrame,
         "city", "city_tier", "order_value", "is_outlier", "year_month")
 
 
-def enriched_orders(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """The shared clean-basis analysis base, built from the landed tables."""
-    fences = iqr_fences(dedupe_orders(orders), "quantity")
-    return enrich_orders(clean_orders(orders), products, customers, fences)
+def enriched_orders(orders: DataFrame, products: DataFrame, customers: DataFrame,
+                    clean: DataFrame | None = None) -> DataFrame:
+    """The shared clean-basis analysis base, built from the landed tables.
+
+    ``clean`` may be a stored clean order table, saving the dedupe; the
+    quantity fences are taken over its quantities, which imputation leaves
+    unchanged.
+    """
+    if clean is None:
+        fences = iqr_fences(dedupe_orders(orders), "quantity")
+        clean = clean_orders(orders)
+    else:
+        fences = iqr_fences(clean, "quantity")
+    return enrich_orders(clean, products, customers, fences)
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
