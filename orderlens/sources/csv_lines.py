@@ -73,7 +73,7 @@ def _bad_value(name: str) -> Column:
         ok = v.rlike(_INTEGER) & v.try_cast("int").isNotNull()
         return v.isNotNull() & ~F.coalesce(ok, F.lit(False))
     if name in DATE_COLUMNS:
-        ok = v.rlike(_DATE) & F.try_to_date(v, F.lit("yyyy-MM-dd")).isNotNull()
+        ok = v.rlike(_DATE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
         return v.isNotNull() & ~F.coalesce(ok, F.lit(False))
     return F.lit(False)
 
