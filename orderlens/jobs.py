@@ -26,7 +26,7 @@ from orderlens.operators import (
 from orderlens.operators.risk_model import return_risk_scores
 from orderlens.plans import findings as findings_plan
 from orderlens.plans import narrative
-from orderlens.session import new_run_dir
+from orderlens.session import materialize, new_run_dir
 from orderlens.sources import csv_lines, stores, warehouse
 from orderlens.sources.tables import load_shop, read_table
 
@@ -36,6 +36,16 @@ def _shop(spark: SparkSession, folder: str):
     return t.orders, t.customers, t.products
 
 
+def _stored_kept(orders: DataFrame) -> DataFrame:
+    """The deduplicated orders, computed once and stored for the job's later steps."""
+    return materialize(cleaning.dedupe_orders(orders), name="kept-orders")
+
+
+def _enriched(spark: SparkSession, folder: str) -> DataFrame:
+    orders, customers, products = _shop(spark, folder)
+    return joins.enriched_orders(orders, products, customers, _stored_kept(orders))
+
+
 # Loading and the typed store -------------------------------------------------
 
 
@@ -51,9 +61,9 @@ def order_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed orders from landing CSV lines; bad lines go to a quarantine table."""
     lines = read_table(spark, folder, "order_csv_lines")
     run = new_run_dir(spark, "csv-ingest")
-    csv_lines.reject_order_lines(lines).write.parquet(f"{run}/rejects")
-    csv_lines.ingest_order_lines(lines).write.parquet(f"{run}/orders")
-    return spark.read.parquet(f"{run}/orders")
+    orders_path, _ = csv_lines.store_landing_lines(lines, f"{run}/landed")
+    return spark.read.parquet(orders_path).select(
+        "file_name", "line_no", *csv_lines.ORDER_CSV_COLUMNS)
 
 
 def order_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +199,7 @@ def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
 def null_counts_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """Missing discount and rating counts as landed, deduped and imputed."""
     orders, _, _ = _shop(spark, folder)
-    return cleaning.null_counts_by_stage(orders)
+    return cleaning.null_counts_by_stage(orders, _stored_kept(orders))
 
 
 def payment_method_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,7 +221,7 @@ def order_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Store the clean order table and the dropped duplicates; return the clean table."""
     orders, _, _ = _shop(spark, folder)
     run = new_run_dir(spark, "order-cleaning")
-    cleaning.clean_orders(orders).write.parquet(f"{run}/clean_orders")
+    cleaning.impute_orders(_stored_kept(orders)).write.parquet(f"{run}/clean_orders")
     cleaning.duplicate_orders(orders).write.parquet(f"{run}/dropped_duplicates")
     return spark.read.parquet(f"{run}/clean_orders")
 
@@ -247,8 +257,7 @@ def approx_rating_median(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders with attributes, value, outlier flag and month."""
-    orders, customers, products = _shop(spark, folder)
-    return joins.enriched_orders(orders, products, customers)
+    return _enriched(spark, folder)
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,45 +290,38 @@ def approx_quantity_fences(spark: SparkSession, folder: str) -> DataFrame:
 def approx_order_value_fences(spark: SparkSession, folder: str) -> DataFrame:
     """Order value fences from approximate percentiles, and the orders beyond."""
     orders, _, products = _shop(spark, folder)
-    return outliers.approx_value_fences(cleaning.clean_orders(orders), products)
+    return outliers.approx_value_fences(cleaning.impute_orders(_stored_kept(orders)), products)
 
 
 def outlier_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders with a quantity outside the IQR fences."""
-    orders, customers, products = _shop(spark, folder)
-    return outliers.outlier_orders(joins.enriched_orders(orders, products, customers))
+    return outliers.outlier_orders(_enriched(spark, folder))
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Clean revenue per month, outliers included."""
-    orders, customers, products = _shop(spark, folder)
-    return trends.monthly_revenue(joins.enriched_orders(orders, products, customers))
+    return trends.monthly_revenue(_enriched(spark, folder))
 
 
 def monthly_revenue_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Clean revenue per month without outliers."""
-    orders, customers, products = _shop(spark, folder)
-    return trends.monthly_revenue_corrected(joins.enriched_orders(orders, products, customers))
+    return trends.monthly_revenue_corrected(_enriched(spark, folder))
 
 
 def peak_months(spark: SparkSession, folder: str) -> DataFrame:
     """Apparent and true revenue peak months."""
-    orders, customers, products = _shop(spark, folder)
-    return trends.peak_months(trends.monthly_series(
-        joins.enriched_orders(orders, products, customers)))
+    return trends.peak_months(trends.monthly_series(_enriched(spark, folder)))
 
 
 def peak_months_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Apparent and true revenue peak months per city."""
-    orders, customers, products = _shop(spark, folder)
-    monthly = trends.monthly_series(joins.enriched_orders(orders, products, customers), ["city"])
+    monthly = trends.monthly_series(_enriched(spark, folder), ["city"])
     return trends.peak_months(monthly, ["city"])
 
 
 def revenue_trend_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     """Corrected monthly revenue with the peak month marked."""
-    orders, customers, products = _shop(spark, folder)
-    return trends.revenue_trend_series(joins.enriched_orders(orders, products, customers))
+    return trends.revenue_trend_series(_enriched(spark, folder))
 
 
 # Return rates -------------------------------------------------------------------------
@@ -404,7 +406,7 @@ def return_rate_chart_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def _clean_imputed(spark: SparkSession, folder: str) -> DataFrame:
     orders, _, _ = _shop(spark, folder)
-    return cleaning.clean_orders(orders)
+    return cleaning.impute_orders(_stored_kept(orders))
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,8 +426,7 @@ def discount_return_hypothesis(spark: SparkSession, folder: str) -> DataFrame:
 
 def return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean order's learned return probability, with held-out quality."""
-    orders, customers, products = _shop(spark, folder)
-    return return_risk_scores(joins.enriched_orders(orders, products, customers))
+    return return_risk_scores(_enriched(spark, folder))
 
 
 # Findings ---------------------------------------------------------------------------------
@@ -435,17 +436,17 @@ def order_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The shop's findings record, from a stored clean table; stores the JSON too."""
     orders, customers, products = _shop(spark, folder)
     run = new_run_dir(spark, "order-findings")
-    cleaning.clean_orders(orders).write.parquet(f"{run}/clean_orders")
+    kept = _stored_kept(orders)
+    cleaning.impute_orders(kept).write.parquet(f"{run}/clean_orders")
     cleaning.duplicate_orders(orders).write.parquet(f"{run}/dropped_duplicates")
-    clean = spark.read.parquet(f"{run}/clean_orders")
-    found = findings_plan.build_findings(orders, products, customers, None, clean)
+    found = findings_plan.build_findings(orders, products, customers, None, kept)
     stores.write_findings_document(found, f"{run}/findings")
     return stores.read_findings(spark, f"{run}/findings", multi_line=True)
 
 
 def _findings_by(spark: SparkSession, folder: str, by: str, store: bool) -> DataFrame:
     orders, customers, products = _shop(spark, folder)
-    found = findings_plan.build_findings(orders, products, customers, by)
+    found = findings_plan.build_findings(orders, products, customers, by, _stored_kept(orders))
     if not store:
         return found
     path = f"{new_run_dir(spark, f'findings-{by}')}/findings"
@@ -477,10 +478,11 @@ def findings_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """
     orders, customers, products = _shop(spark, folder)
     run = new_run_dir(spark, "findings-json")
-    stores.write_findings(findings_plan.build_findings(orders, products, customers, "city"),
+    kept = _stored_kept(orders)
+    stores.write_findings(findings_plan.build_findings(orders, products, customers, "city", kept),
                           f"{run}/by_city")
-    stores.write_findings_document(findings_plan.build_findings(orders, products, customers),
-                                   f"{run}/all")
+    stores.write_findings_document(
+        findings_plan.build_findings(orders, products, customers, None, kept), f"{run}/all")
     document = stores.read_findings(spark, f"{run}/all", multi_line=True)
     lines = stores.read_findings(spark, f"{run}/by_city", ["city"])
     # The document must load as exactly one record: keep the lines only if it does.
@@ -493,7 +495,9 @@ def findings_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scoped(spark: SparkSession, folder: str) -> DataFrame:
     orders, customers, products = _shop(spark, folder)
-    return findings_plan.scoped_findings(orders, products, customers)
+    # One row per group: stored once, read by every narrative step.
+    scoped = findings_plan.scoped_findings(orders, products, customers, _stored_kept(orders))
+    return materialize(scoped, name="scoped-findings")
 
 
 def template_narratives(spark: SparkSession, folder: str) -> DataFrame:

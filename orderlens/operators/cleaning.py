@@ -146,9 +146,12 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     return impute_orders(dedupe_orders(orders))
 
 
-def null_counts_by_stage(orders: DataFrame) -> DataFrame:
-    """NULL discount and rating counts as landed, after dedupe and after imputing."""
-    kept = dedupe_orders(orders)
+def null_counts_by_stage(orders: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """NULL discount and rating counts as landed, after dedupe and after imputing.
+
+    ``kept`` may be a stored table of the deduplicated orders.
+    """
+    kept = dedupe_orders(orders) if kept is None else kept
     imputed = impute_orders(kept)
 
     def stage(df: DataFrame, name: str) -> DataFrame:

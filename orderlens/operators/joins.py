@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import order_value, year_month
-from orderlens.operators.cleaning import clean_orders, dedupe_orders
+from orderlens.operators.cleaning import clean_orders, dedupe_orders, impute_orders
 from orderlens.operators.outliers import flag_outliers, iqr_fences
 
 
@@ -70,18 +70,19 @@ def enrich_orders(clean: DataFrame, products: DataFrame, customers: DataFrame,
 
 
 def enriched_orders(orders: DataFrame, products: DataFrame, customers: DataFrame,
-                    clean: DataFrame | None = None) -> DataFrame:
+                    kept: DataFrame | None = None) -> DataFrame:
     """The shared clean-basis analysis base, built from the landed tables.
 
-    ``clean`` may be a stored clean order table, saving the dedupe; the
-    quantity fences are taken over its quantities, which imputation leaves
-    unchanged.
+    ``kept`` may be a stored table of the deduplicated orders (as
+    ``dedupe_orders`` returns them): the rating median and the quantity
+    fences are then read from it instead of deduplicating again.
     """
-    if clean is None:
+    if kept is None:
         fences = iqr_fences(dedupe_orders(orders), "quantity")
         clean = clean_orders(orders)
     else:
-        fences = iqr_fences(clean, "quantity")
+        fences = iqr_fences(kept, "quantity")
+        clean = impute_orders(kept)
     return enrich_orders(clean, products, customers, fences)
 
 

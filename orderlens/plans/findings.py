@@ -175,15 +175,15 @@ def findings_from_facts(facts: DataFrame, raw: DataFrame, by: list[str]) -> Data
 
 
 def build_findings(orders: DataFrame, products: DataFrame, customers: DataFrame,
-                   by: str | None = None, clean: DataFrame | None = None) -> DataFrame:
+                   by: str | None = None, kept: DataFrame | None = None) -> DataFrame:
     """Findings for the whole shop (``by=None``) or per ``by`` group.
 
     ``by`` is ``city``, ``category`` or ``customer_id``; a NULL group value
     (an unknown customer or product, or a NULL attribute) is a group too.
-    ``clean`` may be a stored clean order table.
+    ``kept`` may be a stored table of the deduplicated orders.
     """
     dims = [by] if by else []
-    enriched = enriched_orders(orders, products, customers, clean)
+    enriched = enriched_orders(orders, products, customers, kept)
     facts = findings_facts(enriched, dims)
     raw = raw_facts(orders, products, customers, dims)
     return findings_from_facts(facts, raw, dims)
@@ -193,14 +193,14 @@ SCOPES = ("all", "city", "category")
 
 
 def scoped_findings(orders: DataFrame, products: DataFrame, customers: DataFrame,
-                    clean: DataFrame | None = None) -> DataFrame:
+                    kept: DataFrame | None = None) -> DataFrame:
     """Findings per narrative scope: the shop, each city, each category.
 
     Columns: scope, scope_value, then the findings fields. The fine fact
     table is built once at (city, category) grain and every scope is
     rolled up from it.
     """
-    enriched = enriched_orders(orders, products, customers, clean)
+    enriched = enriched_orders(orders, products, customers, kept)
     facts = findings_facts(enriched, ["city", "category"])
     raw = raw_facts(orders, products, customers, ["city", "category"])
     out = None

@@ -70,3 +70,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df, spark: SparkSession | None = None, name: str = "stage"):
+    """Write ``df`` as Parquet under a fresh shared folder and read it back.
+
+    Cuts the lineage of an intermediate result used several times in one
+    job (computed once instead of once per use), and survives the loss of
+    the executors that computed it.
+    """
+    spark = spark or df.sparkSession
+    path = f"{new_run_dir(spark, name)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -37,77 +37,115 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
-def _fields(line: Column) -> Column:
-    """CSV fields of a line: split outside quotes, unquoted, NULL tokens as NULL."""
-    raw = F.split(line, _FIELD_SPLIT, -1)
-    return F.transform(raw, lambda f: F.when(
-        (f == F.lit("")) | f.isin(*NULL_TOKENS) | (f == F.lit('""')), F.lit(None).cast("string"))
-        .otherwise(_unquote(f)))
+def _split(text: Column) -> Column:
+    """Raw CSV fields of a line; the quote-aware split runs only on lines with quotes."""
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)) \
+        .otherwise(F.split(text, _FIELD_SPLIT, -1))
+
+
+def _value(raw: Column) -> Column:
+    """A raw field as its value: NULL token or empty field is NULL, quotes removed."""
+    return (F.when(raw.isNull() | (raw == F.lit("")) | raw.isin(*NULL_TOKENS)
+                   | (raw == F.lit('""')), F.lit(None).cast("string"))
+            .otherwise(_unquote(raw)))
+
+
+def _pos(name: str) -> str:
+    return f"_pos_{name}"
 
 
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
-    """Split every data line and bind its fields to its file's header.
+    """Split every data line and bind its fields to its file's header by name.
 
-    Columns: file_name, line_no, line (raw), header (names), fields,
-    values (name -> text map; NULL when the field count is wrong), blank.
+    The header is parsed once per file into the position of each order
+    column; a data line then needs one split and a lookup per column.
+    Columns: file_name, line_no, line (raw), blank, field_ok (field count
+    matches the header), header_width, the position of each order column,
+    and the nine order columns as text (``_raw_<name>``).
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     cleaned = lines.select("file_name", "line_no", "line", text.alias("text"))
+    header = F.transform(_split(F.col("text")),
+                         lambda h: F.regexp_replace(_unquote(h), OUTER_WHITESPACE, ""))
     headers = (cleaned.filter(F.col("line_no") == 1)
-               .select("file_name", F.transform(
-                   F.split(F.col("text"), _FIELD_SPLIT, -1),
-                   lambda h: F.regexp_replace(_unquote(h), OUTER_WHITESPACE, "")).alias("header")))
-    data = cleaned.filter(F.col("line_no") > 1)
-    bound = data.join(headers, "file_name", "left")
-    fields = _fields(F.col("text"))
+               .select("file_name", header.alias("header"))
+               .select("file_name", F.size("header").alias("header_width"),
+                       *[F.array_position("header", F.lit(c)).cast("int").alias(_pos(c))
+                         for c in ORDER_CSV_COLUMNS]))
+    data = cleaned.filter(F.col("line_no") > 1).join(headers, "file_name", "left")
+    fields = data.select("*", _split(F.col("text")).alias("_fields"))
     blank = F.regexp_replace(F.col("text"), OUTER_WHITESPACE, "") == F.lit("")
-    size_ok = F.size(fields) == F.size(F.col("header"))
-    return bound.select(
-        "file_name", "line_no", "line", "header", fields.alias("fields"), blank.alias("blank"),
-        F.when(size_ok, F.map_from_arrays(F.col("header"), fields)).alias("values"))
+    values = [F.when(F.col(_pos(c)) > 0, _value(F.try_element_at(F.col("_fields"), F.col(_pos(c)))))
+              .alias(f"_raw_{c}") for c in ORDER_CSV_COLUMNS]
+    return fields.select(
+        "file_name", "line_no", "line", blank.alias("blank"),
+        (F.size("_fields") == F.col("header_width")).alias("field_ok"),
+        *[_pos(c) for c in ORDER_CSV_COLUMNS], *values)
 
 
 def _bad_value(name: str) -> Column:
-    v = F.col("values")[F.lit(name)]
+    v = F.col(f"_raw_{name}")
     if name in INTEGER_COLUMNS:
         ok = v.rlike(_INTEGER) & v.try_cast("int").isNotNull()
-        return v.isNotNull() & ~F.coalesce(ok, F.lit(False))
-    if name in DATE_COLUMNS:
+    elif name in DATE_COLUMNS:
         ok = v.rlike(_DATE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
-        return v.isNotNull() & ~F.coalesce(ok, F.lit(False))
-    return F.lit(False)
+    else:
+        return F.lit(False)
+    return v.isNotNull() & ~F.coalesce(ok, F.lit(False))
 
 
 def _typed(name: str) -> Column:
-    v = F.col("values")[F.lit(name)]
+    v = F.col(f"_raw_{name}")
+    # Good lines are validated already; the try_ forms keep rows that are
+    # about to be dropped from failing the cast.
     if name in INTEGER_COLUMNS:
-        return v.cast("int").alias(name)
+        return v.try_cast("int").alias(name)
     if name in DATE_COLUMNS:
-        return F.to_date(v, "yyyy-MM-dd").alias(name)
+        return F.try_to_date(v, "yyyy-MM-dd").alias(name)
     return v.alias(name)
 
 
-def _first_bad_column() -> Column:
-    """The first column, in the file's header order, whose value fails its type."""
-    checked = [c for c in ORDER_CSV_COLUMNS if c in INTEGER_COLUMNS or c in DATE_COLUMNS]
-    candidates = F.array(*[
-        F.when(_bad_value(c), F.struct(F.array_position(F.col("header"), F.lit(c)).alias("pos"),
-                                       F.lit(c).alias("name")))
-        for c in checked])
-    bad = F.filter(candidates, lambda x: x.isNotNull())
-    return F.when(F.size(bad) > 0, F.array_min(bad)["name"])
+_CHECKED = [c for c in ORDER_CSV_COLUMNS if c in INTEGER_COLUMNS or c in DATE_COLUMNS]
 
 
 def classify_landing_lines(lines: DataFrame) -> DataFrame:
-    """Every non-header line with its verdict: 'ok', 'blank', 'field_count' or 'bad_value'."""
+    """Every non-header line with its verdict: 'ok', 'blank', 'field_count' or 'bad_value'.
+
+    ``bad_column`` is the first column, in the file's header order, whose
+    value fails its type.
+    """
     parsed = parse_landing_lines(lines)
-    bad_col = _first_bad_column()
+    flagged = parsed.select("*", *[_bad_value(c).alias(f"_bad_{c}") for c in _CHECKED])
+    first_pos = F.least(*[F.when(F.col(f"_bad_{c}"), F.col(_pos(c))) for c in _CHECKED])
+    first_name = F.coalesce(*[F.when(F.col(f"_bad_{c}") & (F.col(_pos(c)) == first_pos), F.lit(c))
+                              for c in _CHECKED])
     status = (F.when(F.col("blank"), F.lit("blank"))
-              .when(F.col("values").isNull(), F.lit("field_count"))
-              .when(bad_col.isNotNull(), F.lit("bad_value"))
+              .when(~F.col("field_ok"), F.lit("field_count"))
+              .when(first_pos.isNotNull(), F.lit("bad_value"))
               .otherwise(F.lit("ok")))
-    return parsed.withColumn("status", status).withColumn(
-        "bad_column", F.when(F.col("status") == "bad_value", bad_col))
+    return flagged.select("*", status.alias("status"),
+                          F.when(F.col("field_ok") & ~F.col("blank"), first_name).alias("bad_column"))
+
+
+def _rows_where(df: DataFrame, keep: Column, cols: list[Column]) -> DataFrame:
+    """``cols`` of the rows where ``keep`` holds.
+
+    Written as a generator over a one-element array rather than a filter:
+    a filter would be pushed below the projection and repeat the whole
+    line parse inside its condition, while the generator evaluates each
+    line once.
+    """
+    row = F.array(F.struct(*cols))
+    return df.select(F.inline(F.filter(row, lambda _: keep)))
+
+
+def _good_columns() -> list[Column]:
+    return [F.col("file_name"), F.col("line_no"), *[_typed(c) for c in ORDER_CSV_COLUMNS]]
+
+
+def _reject_columns() -> list[Column]:
+    return [F.col("file_name"), F.col("line_no"), F.col("status").alias("reason"),
+            F.col("bad_column"), F.col("line")]
 
 
 def ingest_order_lines(lines: DataFrame) -> DataFrame:
@@ -116,15 +154,42 @@ def ingest_order_lines(lines: DataFrame) -> DataFrame:
     Columns: file_name, line_no and the nine order columns; text is kept
     byte for byte apart from CSV quoting (payment_method keeps its padding).
     """
-    good = classify_landing_lines(lines).filter(F.col("status") == "ok")
-    return good.select("file_name", "line_no", *[_typed(c) for c in ORDER_CSV_COLUMNS])
+    classified = classify_landing_lines(lines)
+    return _rows_where(classified, F.col("status") == F.lit("ok"), _good_columns())
 
 
 def reject_order_lines(lines: DataFrame) -> DataFrame:
     """Quarantined lines: file_name, line_no, reason, bad_column, line (raw text)."""
-    bad = classify_landing_lines(lines).filter(F.col("status").isin("field_count", "bad_value"))
-    return bad.select("file_name", "line_no", F.col("status").alias("reason"),
-                      "bad_column", "line")
+    classified = classify_landing_lines(lines)
+    bad = F.col("status").isin("field_count", "bad_value")
+    return _rows_where(classified, bad, _reject_columns())
+
+
+def store_landing_lines(lines: DataFrame, path: str) -> tuple[str, str]:
+    """Classify every line once and store typed orders and rejects side by side.
+
+    One pass writes both tables: the classified lines are stored
+    partitioned by ``kind`` (``orders`` or ``rejects``; blank lines are
+    dropped). Returns the two folder paths.
+    """
+    classified = classify_landing_lines(lines)
+    good = F.struct(*_good_columns(), *[F.lit(None).cast("string").alias(n)
+                                        for n in ("reason", "bad_column", "line")])
+    bad = F.struct(F.col("file_name"), F.col("line_no"),
+                   *[F.lit(None).cast(t).alias(c) for c, t in _TYPED_TYPES],
+                   F.col("status").alias("reason"), F.col("bad_column"), F.col("line"))
+    kind = (F.when(F.col("status") == "ok", F.lit("orders"))
+            .when(F.col("status").isin("field_count", "bad_value"), F.lit("rejects")))
+    rows = F.filter(F.array(F.struct(kind.alias("kind"),
+                                     F.when(kind == "orders", good).otherwise(bad).alias("r"))),
+                    lambda x: x["kind"].isNotNull())
+    (classified.select(F.inline(rows)).select("kind", "r.*")
+     .write.partitionBy("kind").parquet(path))
+    return f"{path}/kind=orders", f"{path}/kind=rejects"
+
+
+_TYPED_TYPES = [(c, "int" if c in INTEGER_COLUMNS else "date" if c in DATE_COLUMNS else "string")
+                for c in ORDER_CSV_COLUMNS]
 
 
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
