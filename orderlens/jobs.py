@@ -41,6 +41,10 @@ def _stored_kept(orders: DataFrame) -> DataFrame:
     return materialize(cleaning.dedupe_orders(orders), name="kept-orders")
 
 
+def _store(df: DataFrame) -> DataFrame:
+    return materialize(df, name="findings-facts")
+
+
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     orders, customers, products = _shop(spark, folder)
     return joins.enriched_orders(orders, products, customers, _stored_kept(orders))
@@ -439,14 +443,15 @@ def order_findings(spark: SparkSession, folder: str) -> DataFrame:
     kept = _stored_kept(orders)
     cleaning.impute_orders(kept).write.parquet(f"{run}/clean_orders")
     cleaning.duplicate_orders(orders).write.parquet(f"{run}/dropped_duplicates")
-    found = findings_plan.build_findings(orders, products, customers, None, kept)
+    found = findings_plan.build_findings(orders, products, customers, None, kept, _store)
     stores.write_findings_document(found, f"{run}/findings")
     return stores.read_findings(spark, f"{run}/findings", multi_line=True)
 
 
 def _findings_by(spark: SparkSession, folder: str, by: str, store: bool) -> DataFrame:
     orders, customers, products = _shop(spark, folder)
-    found = findings_plan.build_findings(orders, products, customers, by, _stored_kept(orders))
+    found = findings_plan.build_findings(orders, products, customers, by, _stored_kept(orders),
+                                         _store)
     if not store:
         return found
     path = f"{new_run_dir(spark, f'findings-{by}')}/findings"
@@ -479,10 +484,12 @@ def findings_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     orders, customers, products = _shop(spark, folder)
     run = new_run_dir(spark, "findings-json")
     kept = _stored_kept(orders)
-    stores.write_findings(findings_plan.build_findings(orders, products, customers, "city", kept),
-                          f"{run}/by_city")
+    stores.write_findings(
+        findings_plan.build_findings(orders, products, customers, "city", kept, _store),
+        f"{run}/by_city")
     stores.write_findings_document(
-        findings_plan.build_findings(orders, products, customers, None, kept), f"{run}/all")
+        findings_plan.build_findings(orders, products, customers, None, kept, _store),
+        f"{run}/all")
     document = stores.read_findings(spark, f"{run}/all", multi_line=True)
     lines = stores.read_findings(spark, f"{run}/by_city", ["city"])
     # The document must load as exactly one record: keep the lines only if it does.
@@ -496,7 +503,8 @@ def findings_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def _scoped(spark: SparkSession, folder: str) -> DataFrame:
     orders, customers, products = _shop(spark, folder)
     # One row per group: stored once, read by every narrative step.
-    scoped = findings_plan.scoped_findings(orders, products, customers, _stored_kept(orders))
+    scoped = findings_plan.scoped_findings(orders, products, customers, _stored_kept(orders),
+                                           _store)
     return materialize(scoped, name="scoped-findings")
 
 

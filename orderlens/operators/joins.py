@@ -86,10 +86,16 @@ def enriched_orders(orders: DataFrame, products: DataFrame, customers: DataFrame
     return enrich_orders(clean, products, customers, fences)
 
 
+def _ordering_customers(orders: DataFrame) -> DataFrame:
+    # Distinct ids first: Spark pre-aggregates per partition, so a customer
+    # with a huge share of the orders reaches the anti join as one row.
+    return orders.select("customer_id").distinct()
+
+
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers (distinct id and name) with no order at all: an anti join."""
     return (customers.select("customer_id", "name").distinct()
-            .join(orders.select("customer_id"), "customer_id", "left_anti"))
+            .join(_ordering_customers(orders), "customer_id", "left_anti"))
 
 
 def customers_not_in_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -103,4 +109,4 @@ def customers_not_in_orders(customers: DataFrame, orders: DataFrame) -> DataFram
     any_null = orders.filter(F.col("customer_id").isNull()).select("customer_id").exists()
     return (customers.select("customer_id", "name").distinct()
             .filter(F.col("customer_id").isNotNull() & ~any_null)
-            .join(orders.select("customer_id"), "customer_id", "left_anti"))
+            .join(_ordering_customers(orders), "customer_id", "left_anti"))

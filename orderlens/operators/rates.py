@@ -112,12 +112,23 @@ def highest_risk_segment(segments: DataFrame) -> DataFrame:
 
 
 def highest_risk_segment_by_city(enriched: DataFrame) -> DataFrame:
-    """Per city: the method with the top rounded rate and the city's COD verdict."""
+    """Per city: the method with the top rounded rate and the city's COD verdict.
+
+    One aggregate over the (city, method) rates gives both the winner
+    (``min_by`` over (-rate, method)) and the COD comparison.
+    """
     rates = return_rates(enriched, ["city", "payment_method"])
-    best = top_by_rate(rates, ["payment_method"], by=["city"], extra=["order_count"])
-    verdict = rate_hypothesis(rates, by=["city"]).select("city", F.col("verdict").alias("cod_verdict"))
-    return (best.join(verdict, "city", "left")
-            .select("city", "payment_method", "return_rate_pct", "order_count", "cod_verdict"))
+    rate = F.col("return_rate_pct")
+    is_cod = F.col("payment_method") == F.lit(FOCUS_METHOD)
+    best = F.min_by(F.struct("payment_method", "return_rate_pct", "order_count"),
+                    F.when(rate.isNotNull(), F.struct(-rate, F.col("payment_method"))))
+    out = rates.groupBy("city").agg(
+        best.alias("best"),
+        F.max(F.when(is_cod, rate)).alias("cod"),
+        F.max(F.when(~is_cod, rate)).alias("other"))
+    return (out.filter(F.col("best").isNotNull())
+            .select("city", "best.payment_method", "best.return_rate_pct", "best.order_count",
+                    _verdict(F.col("cod"), F.col("other")).alias("cod_verdict")))
 
 
 def cod_hypothesis_by_segment(enriched: DataFrame,

@@ -30,6 +30,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from collections.abc import Callable
+
 from orderlens.functions.expressions import order_value, rate_pct, round_money
 from orderlens.operators.joins import distinct_customers, enriched_orders
 
@@ -174,18 +176,29 @@ def findings_from_facts(facts: DataFrame, raw: DataFrame, by: list[str]) -> Data
         apparent.getField("outliers").cast("bigint").alias("outlier_orders_in_month"))
 
 
+Store = Callable[[DataFrame], DataFrame]
+
+
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
 def build_findings(orders: DataFrame, products: DataFrame, customers: DataFrame,
-                   by: str | None = None, kept: DataFrame | None = None) -> DataFrame:
+                   by: str | None = None, kept: DataFrame | None = None,
+                   store: Store = _as_is) -> DataFrame:
     """Findings for the whole shop (``by=None``) or per ``by`` group.
 
     ``by`` is ``city``, ``category`` or ``customer_id``; a NULL group value
     (an unknown customer or product, or a NULL attribute) is a group too.
-    ``kept`` may be a stored table of the deduplicated orders.
+    ``kept`` may be a stored table of the deduplicated orders. ``store``
+    is applied to the two fact tables, which every figure reads; passing a
+    function that writes them to shared storage (``session.materialize``)
+    computes each once instead of once per figure.
     """
     dims = [by] if by else []
     enriched = enriched_orders(orders, products, customers, kept)
-    facts = findings_facts(enriched, dims)
-    raw = raw_facts(orders, products, customers, dims)
+    facts = store(findings_facts(enriched, dims))
+    raw = store(raw_facts(orders, products, customers, dims))
     return findings_from_facts(facts, raw, dims)
 
 
@@ -193,7 +206,7 @@ SCOPES = ("all", "city", "category")
 
 
 def scoped_findings(orders: DataFrame, products: DataFrame, customers: DataFrame,
-                    kept: DataFrame | None = None) -> DataFrame:
+                    kept: DataFrame | None = None, store: Store = _as_is) -> DataFrame:
     """Findings per narrative scope: the shop, each city, each category.
 
     Columns: scope, scope_value, then the findings fields. The fine fact
@@ -201,8 +214,8 @@ def scoped_findings(orders: DataFrame, products: DataFrame, customers: DataFrame
     rolled up from it.
     """
     enriched = enriched_orders(orders, products, customers, kept)
-    facts = findings_facts(enriched, ["city", "category"])
-    raw = raw_facts(orders, products, customers, ["city", "category"])
+    facts = store(findings_facts(enriched, ["city", "category"]))
+    raw = store(raw_facts(orders, products, customers, ["city", "category"]))
     out = None
     for scope in SCOPES:
         by = [] if scope == "all" else [scope]

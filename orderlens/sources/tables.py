@@ -119,3 +119,35 @@ def load_shop(spark: SparkSession, folder: str) -> ShopTables:
         customers=read_table(spark, folder, "shoppers"),
         products=read_table(spark, folder, "catalog"),
     )
+
+
+def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
+             null_values: tuple[str, ...] = ("NULL", "")) -> DataFrame:
+    """Read CSV files with a header and quoted fields.
+
+    Fields are read as text and bound to ``schema`` by header name, so
+    column order in the file does not matter and extra columns are
+    dropped; the listed tokens (and empty fields) are NULL. Values that do
+    not fit their declared type become NULL rather than failing the read.
+    Without a schema every column stays text.
+    """
+    from pyspark.sql import functions as F
+
+    raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+           .option("mode", "PERMISSIVE").csv(path))
+    present = set(raw.columns)
+    tokens = [t for t in null_values if t != ""]
+
+    def value(name: str):
+        c = F.col(f"`{name}`")
+        return F.when(c.isNull() | c.isin(*tokens) if tokens else c.isNull(), F.lit(None)).otherwise(c)
+
+    if schema is None:
+        return raw.select(*[value(c).alias(c) for c in raw.columns])
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            cols.append(value(field.name).try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(*cols)

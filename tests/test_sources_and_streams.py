@@ -181,3 +181,19 @@ def test_return_risk_model_beats_the_base_rate_on_held_out_orders(spark, data_di
     auc = BinaryClassificationEvaluator(rawPredictionCol="return_probability", labelCol="label") \
         .evaluate(held.withColumn("label", F.col("returned").cast("double")))
     assert auc > 0.6
+
+
+def test_csv_scan_binds_by_name_with_null_tokens(spark, tmp_path):
+    from orderlens.sources.tables import PRODUCTS_SCHEMA, csv_scan
+
+    # A small product file made up for the test: columns reordered, an extra
+    # column, a NULL token, an empty field and a quoted comma.
+    (tmp_path / "p.csv").write_text(
+        'category,product_id,extra,price,product_name\n'
+        'Bath,P1,x,10.50,"Soap, large"\n'
+        'Hair,P2,y,NULL,Oil\n'
+        ',P3,z,abc,\n', encoding="utf-8")
+    got = sorted(tuple(r) for r in csv_scan(spark, str(tmp_path / "p.csv"), PRODUCTS_SCHEMA).collect())
+    from decimal import Decimal
+    assert got == [("P1", "Soap, large", "Bath", Decimal("10.50")), ("P2", "Oil", "Hair", None),
+                   ("P3", None, None, None)]
