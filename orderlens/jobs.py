@@ -230,6 +230,12 @@ def order_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/clean_orders")
 
 
+def customer_double_submit_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, how many landed rows cleaning drops as double submissions."""
+    orders, _, _ = _shop(spark, folder)
+    return cleaning.double_submit_share(orders)
+
+
 def normalized_payment_methods(spark: SparkSession, folder: str) -> DataFrame:
     """Every order row with its stored and normalised payment method."""
     orders, _, _ = _shop(spark, folder)

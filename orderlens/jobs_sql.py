@@ -269,6 +269,15 @@ SELECT order_id, customer_id, product_id, order_date, quantity, discount_pct, pa
 FROM numbered WHERE rn > 1
 """
 
+CUSTOMER_DOUBLE_SUBMIT_SHARE_SQL = f"""
+WITH {_GROUPS},
+c AS (SELECT customer_id, CAST(sum(group_rows) AS BIGINT) AS landed_rows, count(*) AS kept_orders
+      FROM groups GROUP BY customer_id)
+SELECT customer_id, landed_rows, kept_orders, landed_rows - kept_orders AS dropped_rows,
+       {_rate('landed_rows - kept_orders', 'landed_rows')} AS dropped_share_pct
+FROM c ORDER BY dropped_rows DESC, customer_id NULLS FIRST
+"""
+
 RATING_MEDIAN_SQL = f"""
 WITH {_GROUPS}
 SELECT CAST(median(rating) AS DOUBLE) AS rating_median, count(rating) AS rated_rows,

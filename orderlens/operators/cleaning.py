@@ -211,3 +211,23 @@ def reconcile_revenue(orders: DataFrame, products: DataFrame,
         F.coalesce("dropped_rows", F.lit(0)).cast("bigint").alias("dropped_rows"),
         (raw_sum == kept_sum + dropped_sum).alias("is_reconciled"),
     )
+
+
+def double_submit_share(orders: DataFrame) -> DataFrame:
+    """Per customer: landed rows, kept orders, dropped rows and the dropped share.
+
+    Built from the natural-key groups (one pre-aggregated row per order),
+    so a customer holding a large share of all orders adds no skew. NULL
+    customer_id is one group. dropped_share_pct is round(100 x dropped /
+    landed, 1), half-up. Ordered by dropped rows descending, then id.
+    """
+    from orderlens.functions.expressions import rate_pct
+
+    per_customer = natural_key_groups(orders).groupBy("customer_id").agg(
+        F.sum("group_rows").alias("landed_rows"),
+        F.count(F.lit(1)).alias("kept_orders"))
+    dropped = F.col("landed_rows") - F.col("kept_orders")
+    return (per_customer
+            .select("customer_id", "landed_rows", "kept_orders", dropped.alias("dropped_rows"),
+                    rate_pct(dropped, F.col("landed_rows")).alias("dropped_share_pct"))
+            .orderBy(F.col("dropped_rows").desc(), F.col("customer_id").asc_nulls_first()))

@@ -46,9 +46,12 @@ def read_order_stream(spark: SparkSession, source: str, schema: StructType = ORD
 
 
 def _key_match(left: str, right: str) -> Column:
+    # Plain equality on the partition column (never NULL: order dates are
+    # always present) lets Spark prune the stored table's partitions.
+    same_month = F.col(f"{left}.{PARTITION}") == F.col(f"{right}.{PARTITION}")
     return reduce(lambda a, b: a & b, [
-        F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in [*NATURAL_KEY, PARTITION]
-    ])
+        F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in NATURAL_KEY
+    ], same_month)
 
 
 def _read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
