@@ -489,13 +489,10 @@ def findings_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """
     orders, customers, products = _shop(spark, folder)
     run = new_run_dir(spark, "findings-json")
-    kept = _stored_kept(orders)
-    stores.write_findings(
-        findings_plan.build_findings(orders, products, customers, "city", kept, _store),
-        f"{run}/by_city")
-    stores.write_findings_document(
-        findings_plan.build_findings(orders, products, customers, None, kept, _store),
-        f"{run}/all")
+    by_city, shop = findings_plan.findings_for_groupings(
+        orders, products, customers, [["city"], []], _stored_kept(orders), _store)
+    stores.write_findings(by_city, f"{run}/by_city")
+    stores.write_findings_document(shop, f"{run}/all")
     document = stores.read_findings(spark, f"{run}/all", multi_line=True)
     lines = stores.read_findings(spark, f"{run}/by_city", ["city"])
     # The document must load as exactly one record: keep the lines only if it does.

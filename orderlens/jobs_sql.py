@@ -274,7 +274,7 @@ WITH {_GROUPS},
 c AS (SELECT customer_id, CAST(sum(group_rows) AS BIGINT) AS landed_rows, count(*) AS kept_orders
       FROM groups GROUP BY customer_id)
 SELECT customer_id, landed_rows, kept_orders, landed_rows - kept_orders AS dropped_rows,
-       {_rate('landed_rows - kept_orders', 'landed_rows')} AS dropped_share_pct
+       {_rate('(landed_rows - kept_orders)', 'landed_rows')} AS dropped_share_pct
 FROM c ORDER BY dropped_rows DESC, customer_id NULLS FIRST
 """
 

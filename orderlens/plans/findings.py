@@ -202,6 +202,22 @@ def build_findings(orders: DataFrame, products: DataFrame, customers: DataFrame,
     return findings_from_facts(facts, raw, dims)
 
 
+def findings_for_groupings(orders: DataFrame, products: DataFrame, customers: DataFrame,
+                           groupings: list[list[str]], kept: DataFrame | None = None,
+                           store: Store = _as_is) -> list[DataFrame]:
+    """Findings for several groupings from one shared pair of fact tables.
+
+    The fact tables are built once at the union of all grouping columns
+    (e.g. ``[[], ["city"]]`` builds them per city) and every grouping rolls
+    up from them. Returns one DataFrame per grouping, in order.
+    """
+    dims = sorted({c for g in groupings for c in g})
+    enriched = enriched_orders(orders, products, customers, kept)
+    facts = store(findings_facts(enriched, dims))
+    raw = store(raw_facts(orders, products, customers, dims))
+    return [findings_from_facts(facts, raw, list(g)) for g in groupings]
+
+
 SCOPES = ("all", "city", "category")
 
 
@@ -213,13 +229,10 @@ def scoped_findings(orders: DataFrame, products: DataFrame, customers: DataFrame
     table is built once at (city, category) grain and every scope is
     rolled up from it.
     """
-    enriched = enriched_orders(orders, products, customers, kept)
-    facts = store(findings_facts(enriched, ["city", "category"]))
-    raw = store(raw_facts(orders, products, customers, ["city", "category"]))
+    groupings = [[] if scope == "all" else [scope] for scope in SCOPES]
+    parts = findings_for_groupings(orders, products, customers, groupings, kept, store)
     out = None
-    for scope in SCOPES:
-        by = [] if scope == "all" else [scope]
-        part = findings_from_facts(facts, raw, by)
+    for scope, part in zip(SCOPES, parts):
         value = F.lit(None).cast("string") if scope == "all" else F.col(scope)
         part = part.select(F.lit(scope).alias("scope"), value.alias("scope_value"),
                            *FINDINGS_COLUMNS)
