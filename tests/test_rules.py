@@ -140,3 +140,17 @@ def test_figure_needles_and_substring_rule(spark):
     loose = spark.range(1).select(narrative._checked(text, needles, False)[0]["passed"]).first()[0]
     strict = spark.range(1).select(narrative._checked(text, needles, True)[0]["passed"]).first()[0]
     assert (loose, strict) == (True, False)
+
+
+def test_dedupe_is_exact_when_one_order_holds_a_third_of_the_rows(spark):
+    # One order replayed many times and double-submitted under new ids, next
+    # to ordinary orders: the hot group must not change any count.
+    rows = [order("O100", method="cod")] * 150 + [order(f"O2{i:02d}", method=" COD") for i in range(50)]
+    rows += [order(f"O5{i:03d}", cust=f"C{i}", prod=f"P{i % 7}") for i in range(250)]
+    df = orders_df(spark, rows).repartition(5)
+    kept = {r["order_id"] for r in cleaning.dedupe_orders(df).collect()}
+    assert "O100" in kept and not any(k.startswith("O2") for k in kept)
+    dropped = cleaning.duplicate_orders(df)
+    assert dropped.count() == 149 + 50
+    assert {r["kept_order_id"] for r in dropped.collect()} == {"O100"}
+    assert len(kept) + dropped.count() == len(rows)
