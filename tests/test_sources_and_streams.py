@@ -66,8 +66,6 @@ def test_findings_json_round_trip(spark, data_dir):
     run = _run_dir(spark, "json")
     stores.write_findings(by_city, f"{run}/lines")
     back = stores.read_findings(spark, f"{run}/lines", ["city"])
-    assert rows(back.select(*[F.to_json(F.struct(c)) if "map" in str(back.schema[c].dataType)
-                              else F.col(c) for c in back.columns])) is not None
     assert sorted(map(str, back.collect())) == sorted(map(str, by_city.collect()))
     one = findings_plan.build_findings(t.orders, t.products, t.customers)
     stores.write_findings_document(one, f"{run}/doc")
@@ -197,3 +195,46 @@ def test_csv_scan_binds_by_name_with_null_tokens(spark, tmp_path):
     from decimal import Decimal
     assert got == [("P1", "Soap, large", "Bath", Decimal("10.50")), ("P2", "Oil", "Hair", None),
                    ("P3", None, None, None)]
+
+
+def test_running_aggregates_survive_a_restart(spark, data_dir):
+    from orderlens.functions.expressions import normalize_text
+
+    orders = read_table(spark, f"{data_dir}/sf0.001", "shop_orders")
+    products = read_table(spark, f"{data_dir}/sf0.001", "catalog")
+    run = _run_dir(spark, "running")
+    early = F.col("loaded_at") < F.lit("2025-01-01").cast("timestamp")
+    orders.filter(early).coalesce(1).write.parquet(f"{run}/landing/b0")
+    out, ckpt = f"{run}/out", f"{run}/ckpt"
+
+    def run_once():
+        stream = orders_stream.read_order_stream(spark, f"{run}/landing/*")
+        orders_stream.start_running_aggregate(
+            orders_stream.payment_rates_stream(stream), out, ckpt).awaitTermination()
+
+    run_once()
+    orders.filter(~early).coalesce(1).write.parquet(f"{run}/landing/b1")
+    run_once()
+    got = orders_stream.finish_payment_rates(
+        orders_stream.read_running_aggregate(spark, out, ["payment_method"]))
+    method = normalize_text("payment_method")
+    want = (orders.filter(method.isNotNull()).groupBy(method.alias("payment_method"))
+            .agg(F.count("returned").alias("n"), F.sum("returned").alias("r")))
+    assert {(r[0], r[1], r[2]) for r in got.select("payment_method", "order_count", "returned_orders").collect()} \
+        == {(r[0], r[1], r[2]) for r in want.collect()}
+
+
+def test_approximate_quantiles_stay_within_the_rank_bound(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    kept = cleaning.dedupe_orders(read_table(spark, folder, "shop_orders"))
+    approx = jobs.approx_quantity_fences(spark, folder).first()
+    values = kept.filter(F.col("quantity").isNotNull())
+    n = values.count()
+    for p, q in ((0.25, approx["q1"]), (0.75, approx["q3"])):
+        below = values.filter(F.col("quantity") < q).count()
+        at_most = values.filter(F.col("quantity") <= q).count()
+        # The exact rank p*n falls within the value's rank range, give or take 0.1% of n.
+        assert below - 0.001 * n <= p * n <= at_most + 0.001 * n
+    median = jobs.approx_rating_median(spark, folder).first()["rating_median"]
+    exact = jobs.rating_median(spark, folder).first()["rating_median"]
+    assert median in {float(int(exact)), float(-(-exact // 1))}
