@@ -33,7 +33,9 @@ from pyspark.sql.types import (
 from collections.abc import Callable
 
 from orderlens.functions.expressions import order_value, rate_pct, round_money
-from orderlens.operators.joins import distinct_customers, enriched_orders
+from orderlens.operators.cleaning import dedupe_orders
+from orderlens.operators.joins import distinct_customers
+from orderlens.operators.outliers import flag_outliers, iqr_fences
 
 FINDINGS_SCHEMA = StructType([
     StructField("cleaned_total_revenue_inr", DoubleType()),
@@ -60,13 +62,38 @@ FINDINGS_SCHEMA = StructType([
 FINDINGS_COLUMNS = [f.name for f in FINDINGS_SCHEMA.fields]
 
 
-def findings_facts(enriched: DataFrame, dims: list[str]) -> DataFrame:
-    """Clean orders reduced to (dims, method, tier, month, outlier) totals."""
-    return enriched.groupBy(*dims, "payment_method", "city_tier", "year_month", "is_outlier").agg(
-        F.sum("order_value").alias("value_sum"),
-        F.count("returned").alias("rated_n"),
-        F.sum("returned").alias("returned_sum"),
-        F.count(F.lit(1)).alias("orders"))
+def findings_facts(kept: DataFrame, products: DataFrame, customers: DataFrame,
+                   dims: list[str]) -> DataFrame:
+    """Clean orders reduced to (dims, method, tier, month, outlier) totals.
+
+    ``kept`` holds the deduplicated orders. Each order is flagged against
+    the global quantity fences, then orders are summed per (customer,
+    product, method, month, flag) *before* the product and customer
+    attributes join on: price is constant per product, so the value sum is
+    price x the sum of quantity x (100 - discount) / 100, exactly. A
+    customer placing a large share of all orders thus reaches the joins as
+    a few rows. Columns: dims, payment_method, city_tier, year_month,
+    is_outlier, value_sum, rated_n, returned_sum, orders.
+    """
+    flagged = flag_outliers(kept, iqr_fences(kept, "quantity"), "quantity")
+    units = order_value(price=F.lit(1).cast("decimal(10,2)"))
+    per_pair = (flagged
+                .groupBy("customer_id", "product_id", "payment_method",
+                         F.date_format("order_date", "yyyy-MM").alias("year_month"), "is_outlier")
+                .agg(F.sum(units).alias("units"),
+                     F.count("returned").alias("rated_n"),
+                     F.sum("returned").alias("returned_sum"),
+                     F.count(F.lit(1)).alias("orders")))
+    dims_c = distinct_customers(customers).select("customer_id", "city", "city_tier")
+    joined = (per_pair
+              .join(products.select("product_id", "category", "price"), "product_id", "left")
+              .join(dims_c, "customer_id", "left"))
+    value = (F.col("units") * F.col("price")).cast("decimal(38,4)")
+    return joined.groupBy(*dims, "payment_method", "city_tier", "year_month", "is_outlier").agg(
+        F.sum(value).alias("value_sum"),
+        F.sum("rated_n").alias("rated_n"),
+        F.sum("returned_sum").alias("returned_sum"),
+        F.sum("orders").alias("orders"))
 
 
 def raw_facts(orders: DataFrame, products: DataFrame, customers: DataFrame,
@@ -101,8 +128,8 @@ def findings_from_facts(facts: DataFrame, raw: DataFrame, by: list[str]) -> Data
                .groupBy(*by, "payment_method")
                .agg(F.sum("returned_sum").alias("r"), F.sum("rated_n").alias("n"))
                .groupBy(*by)
-               .agg(F.map_from_entries(F.collect_list(
-                   F.struct("payment_method", rate_pct("r", "n")))).alias("rates")))
+               .agg(F.map_from_entries(F.array_sort(F.collect_list(
+                   F.struct("payment_method", rate_pct("r", "n"))))).alias("rates")))
 
     seg_rate = rate_pct("r", "n")
     segments = (facts.filter(F.col("payment_method").isNotNull() & F.col("city_tier").isNotNull())
@@ -196,8 +223,8 @@ def build_findings(orders: DataFrame, products: DataFrame, customers: DataFrame,
     computes each once instead of once per figure.
     """
     dims = [by] if by else []
-    enriched = enriched_orders(orders, products, customers, kept)
-    facts = store(findings_facts(enriched, dims))
+    kept = dedupe_orders(orders) if kept is None else kept
+    facts = store(findings_facts(kept, products, customers, dims))
     raw = store(raw_facts(orders, products, customers, dims))
     return findings_from_facts(facts, raw, dims)
 
@@ -212,8 +239,8 @@ def findings_for_groupings(orders: DataFrame, products: DataFrame, customers: Da
     up from them. Returns one DataFrame per grouping, in order.
     """
     dims = sorted({c for g in groupings for c in g})
-    enriched = enriched_orders(orders, products, customers, kept)
-    facts = store(findings_facts(enriched, dims))
+    kept = dedupe_orders(orders) if kept is None else kept
+    facts = store(findings_facts(kept, products, customers, dims))
     raw = store(raw_facts(orders, products, customers, dims))
     return [findings_from_facts(facts, raw, list(g)) for g in groupings]
 

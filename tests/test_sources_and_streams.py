@@ -238,3 +238,22 @@ def test_approximate_quantiles_stay_within_the_rank_bound(spark, data_dir):
     median = jobs.approx_rating_median(spark, folder).first()["rating_median"]
     exact = jobs.rating_median(spark, folder).first()["rating_median"]
     assert median in {float(int(exact)), float(-(-exact // 1))}
+
+
+def test_pre_aggregated_findings_equal_a_row_level_build(spark, data_dir):
+    from orderlens.operators import joins
+
+    t = load_shop(spark, f"{data_dir}/odd")
+    kept = cleaning.dedupe_orders(t.orders)
+    enriched = joins.enriched_orders(t.orders, t.products, t.customers)
+    for dims in ([], ["city"], ["customer_id"]):
+        # Brute force: aggregate the row-level enriched orders directly.
+        row_level = enriched.groupBy(*dims, "payment_method", "city_tier", "year_month",
+                                     "is_outlier").agg(
+            F.sum("order_value").alias("value_sum"), F.count("returned").alias("rated_n"),
+            F.sum("returned").alias("returned_sum"), F.count(F.lit(1)).alias("orders"))
+        raw = findings_plan.raw_facts(t.orders, t.products, t.customers, dims)
+        want = findings_plan.findings_from_facts(row_level, raw, dims)
+        got = findings_plan.findings_from_facts(
+            findings_plan.findings_facts(kept, t.products, t.customers, dims), raw, dims)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
