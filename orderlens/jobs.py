@@ -41,6 +41,11 @@ def _stored_kept(orders: DataFrame) -> DataFrame:
     return materialize(cleaning.dedupe_orders(orders), name="kept-orders")
 
 
+def _stored_groups(orders: DataFrame) -> DataFrame:
+    """The natural-key groups (kept order and group size), computed once and stored."""
+    return materialize(cleaning.natural_key_groups(orders), name="order-groups")
+
+
 def _store(df: DataFrame) -> DataFrame:
     return materialize(df, name="findings-facts")
 
@@ -225,8 +230,10 @@ def order_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Store the clean order table and the dropped duplicates; return the clean table."""
     orders, _, _ = _shop(spark, folder)
     run = new_run_dir(spark, "order-cleaning")
-    cleaning.impute_orders(_stored_kept(orders)).write.parquet(f"{run}/clean_orders")
-    cleaning.duplicate_orders(orders).write.parquet(f"{run}/dropped_duplicates")
+    groups = _stored_groups(orders)
+    kept = cleaning.kept_from_groups(groups)
+    cleaning.impute_orders(kept).write.parquet(f"{run}/clean_orders")
+    cleaning.duplicate_orders(orders, groups).write.parquet(f"{run}/dropped_duplicates")
     return spark.read.parquet(f"{run}/clean_orders")
 
 
@@ -446,9 +453,10 @@ def order_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The shop's findings record, from a stored clean table; stores the JSON too."""
     orders, customers, products = _shop(spark, folder)
     run = new_run_dir(spark, "order-findings")
-    kept = _stored_kept(orders)
+    groups = _stored_groups(orders)
+    kept = cleaning.kept_from_groups(groups)
     cleaning.impute_orders(kept).write.parquet(f"{run}/clean_orders")
-    cleaning.duplicate_orders(orders).write.parquet(f"{run}/dropped_duplicates")
+    cleaning.duplicate_orders(orders, groups).write.parquet(f"{run}/dropped_duplicates")
     found = findings_plan.build_findings(orders, products, customers, None, kept, _store)
     stores.write_findings_document(found, f"{run}/findings")
     return stores.read_findings(spark, f"{run}/findings", multi_line=True)

@@ -64,37 +64,46 @@ def natural_key_groups(orders: DataFrame) -> DataFrame:
                     "group_rows"))
 
 
-def dedupe_orders(orders: DataFrame) -> DataFrame:
-    """The kept row of each natural key, methods normalised, values as stored."""
-    return natural_key_groups(orders).select(
+def kept_from_groups(groups: DataFrame) -> DataFrame:
+    """The kept orders, as ``dedupe_orders`` returns them, from ``natural_key_groups``."""
+    return groups.select(
         F.col("kept_order_id").alias("order_id"),
         *NATURAL_KEY,
         F.col("kept_loaded_at").alias("loaded_at"),
     ).select(*ORDER_COLUMNS)
 
 
+def dedupe_orders(orders: DataFrame) -> DataFrame:
+    """The kept row of each natural key, methods normalised, values as stored."""
+    return kept_from_groups(natural_key_groups(orders))
+
+
 def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     """``left.c <=> right.c`` for every column: NULL matches NULL."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
-def duplicate_orders(orders: DataFrame) -> DataFrame:
+def duplicate_orders(orders: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """The rows dedupe drops, in full and as stored, with the kept order's id.
 
     Replayed copies are first collapsed into one row with a count, so a
     file replayed many times costs one row per order; the copies are
     expanded again only on output. Together with one row per kept order the
-    result partitions the input.
+    result partitions the input. ``groups`` may be a stored
+    ``natural_key_groups`` table of the same orders, saving the dedupe.
     """
     copies = (orders
               .withColumn("_method", normalize_text("payment_method"))
               .groupBy(*ORDER_COLUMNS, "_method")
               .agg(F.count(F.lit(1)).alias("_copies")))
-    kept = (copies
-            .withColumnRenamed("payment_method", "_raw_method")
-            .withColumnRenamed("_method", "payment_method")
-            .groupBy(*NATURAL_KEY)
-            .agg(F.min("order_id").alias("kept_order_id")))
+    if groups is not None:
+        kept = groups.select(*NATURAL_KEY, "kept_order_id")
+    else:
+        kept = (copies
+                .withColumnRenamed("payment_method", "_raw_method")
+                .withColumnRenamed("_method", "payment_method")
+                .groupBy(*NATURAL_KEY)
+                .agg(F.min("order_id").alias("kept_order_id")))
     c = copies.alias("c")
     k = kept.alias("k")
     key_match = reduce(lambda a, b: a & b, [

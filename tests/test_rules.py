@@ -154,3 +154,13 @@ def test_dedupe_is_exact_when_one_order_holds_a_third_of_the_rows(spark):
     assert dropped.count() == 149 + 50
     assert {r["kept_order_id"] for r in dropped.collect()} == {"O100"}
     assert len(kept) + dropped.count() == len(rows)
+
+
+def test_duplicate_audit_from_stored_groups_is_the_same(spark, data_dir):
+    from tests.conftest import rows
+    from orderlens.sources.tables import read_table
+
+    orders = read_table(spark, f"{data_dir}/odd", "shop_orders")
+    groups = cleaning.natural_key_groups(orders)
+    assert rows(cleaning.duplicate_orders(orders, groups)) == rows(cleaning.duplicate_orders(orders))
+    assert rows(cleaning.kept_from_groups(groups)) == rows(cleaning.dedupe_orders(orders))
