@@ -25,12 +25,14 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    ckpt = str(tmp_path_factory.mktemp("checkpoint"))
     session = build_session("local[4]", "orderlens-tests", shuffle_partitions=8,
-                            extra_conf={"spark.ui.showConsoleProgress": "false",
-                                        "spark.checkpoint.dir": ckpt})
+                            extra_conf={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(ckpt)
+    # Keep a checkpoint folder the environment names; make one only if unset.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        ckpt = str(tmp_path_factory.mktemp("checkpoint"))
+        session.conf.set("spark.checkpoint.dir", ckpt)
+        session.sparkContext.setCheckpointDir(ckpt)
     yield session
 
 
