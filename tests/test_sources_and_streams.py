@@ -77,6 +77,7 @@ def test_findings_json_round_trip(spark, data_dir):
 
 
 def test_narrative_store_keeps_text_byte_for_byte(spark, tmp_path):
+    # Narrative texts made up for the test, with line breaks and non-ASCII.
     texts = [("all", None, "online", "Situation\nÉté ₹ 1,234.50\n\nDone", 12),
              ("city", "Pune", "offline", "Line one\r\nline two", None)]
     df = spark.createDataFrame(texts, "scope string, scope_value string, route string, narrative string, tokens long")
