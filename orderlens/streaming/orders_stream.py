@@ -77,11 +77,21 @@ def clean_batch(batch: DataFrame, clean_path: str, alerts_path: str) -> None:
     spark = batch.sparkSession
     rows = (batch.withColumn("payment_method", normalize_text("payment_method"))
             .withColumn(PARTITION, F.date_format("order_date", "yyyy-MM")))
-    # Replayed copies share order_id; keep one row per order id.
+    # Replayed copies share order_id; keep one row per order id. Both
+    # outputs read this micro-batch table, so it is kept for the batch.
     orders = (rows.groupBy("order_id")
               .agg(F.min(F.struct("loaded_at", *[c for c in ORDER_COLUMNS if c != "loaded_at"],
                                   PARTITION)).alias("r"))
-              .select("r.*"))
+              .select("r.*")
+              .persist())
+    try:
+        _fold_batch(spark, orders, clean_path, alerts_path)
+    finally:
+        orders.unpersist()
+
+
+def _fold_batch(spark: SparkSession, orders: DataFrame, clean_path: str, alerts_path: str) -> None:
+    """Append the batch's new first orders, then alerts for the orders that repeat one."""
     firsts = (orders.groupBy(*NATURAL_KEY, PARTITION)
               .agg(F.min(F.struct("loaded_at", "order_id")).alias("f"))
               .select(*NATURAL_KEY, PARTITION, F.col("f.order_id").alias("order_id"),
