@@ -8,10 +8,12 @@ takes its own fresh subfolder, so a job only ever overwrites files it made.
 
 from __future__ import annotations
 
-import os
+import atexit
+import re
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 # Settings a job of this package expects; AQE re-plans joins and partition
@@ -43,17 +45,14 @@ def build_session(master: str = "local[*]", app_name: str = "orderlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a local master with no setting, a fresh folder is made and set, as a
-    test session would; on a cluster the setting is required, since a
-    machine-local folder is not visible to other executors.
+    A single-machine session (master ``local`` or ``local[n]``) without the
+    setting gets a fresh folder, which is then set. Any other master must
+    have the setting, since executors cannot see each other's local folders.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
             "executor can reach before running jobs that store tables")
@@ -64,12 +63,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder for one run of ``job`` under the shared root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, unique path for one run of ``job`` under the shared root.
+
+    Nothing is created here: Spark's writers make the folder, on whatever
+    file system the path names.
+    """
+    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_stored(spark: SparkSession, path: str) -> None:
+    """Delete one stored intermediate table made by this process."""
+    try:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    except (Py4JError, OSError, AttributeError):
+        return  # the session has already ended; the folder stays
 
 
 def materialize(df, spark: SparkSession | None = None, name: str = "stage"):
@@ -77,9 +85,11 @@ def materialize(df, spark: SparkSession | None = None, name: str = "stage"):
 
     Cuts the lineage of an intermediate result used several times in one
     job (computed once instead of once per use), and survives the loss of
-    the executors that computed it.
+    the executors that computed it. The copy is removed when the process
+    ends; results that read it must be written before that.
     """
     spark = spark or df.sparkSession
-    path = f"{new_run_dir(spark, name)}/data"
+    path = new_run_dir(spark, name)
+    atexit.register(remove_stored, spark, path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
