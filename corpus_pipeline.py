@@ -23,7 +23,9 @@ def drop_rule_failures(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the co-trained quality classifier keeps."""
-    model = quality_classifier.co_train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    # The rules have removed most bad examples, so the classifier learns from the raw documents' labels.
+    model = quality_classifier.co_train(docs, spark.read.parquet(f"{folder}/labels.parquet"),
+                                        spark.read.parquet(f"{folder}/documents.parquet"))
     return quality_classifier.score(docs, model).filter("kept").select("row.*")
 
 

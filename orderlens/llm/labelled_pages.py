@@ -36,4 +36,22 @@ LABELLED_PAGES = (
         <p><a href="/4">Print</a> <a href="/5">Send this page to a friend of yours</a></p><p>Page 3</p>""",
      {"We walked along the river until the path ended at a gate, and there we had to turn round.",
       "On the way back it rained, so we sat under the bridge and ate what was left of the bread."}),
+    ("""<div class="ad">Sale.</div><div class="ad">All coats, hats and gloves are half price until the end of the month.</div>
+        <article><h1>Stop.</h1><p>It snowed.</p><p>The road was closed.</p><p>Why?</p>
+        <p>Nobody in the village knew how long the snow would last or where the plough had gone.</p><p>We waited.</p>
+        <p><a href="/m">The map of closed roads</a></p><p>Then, at noon, we heard an engine.</p><p>It was the plough!</p>
+        <p>Its driver had slept in the valley, because the pass had been closed since the evening before, and had
+        started again as soon as there was light enough to see the poles along the road.</p><p>The end.</p></article>
+        <aside>Weather: snow</aside><footer>Made in the hills. Printed on paper from the mill next door.</footer>""",
+     {"Stop.", "It snowed.", "The road was closed.", "Why?",
+      "Nobody in the village knew how long the snow would last or where the plough had gone.", "We waited.",
+      "The map of closed roads", "Then, at noon, we heard an engine.", "It was the plough!",
+      "Its driver had slept in the valley, because the pass had been closed since the evening before, and had "
+      "started again as soon as there was light enough to see the poles along the road.", "The end."}),
+    ("""<nav>Start</nav><article><p>Ink.</p><p>Soot, glue and water make a good black ink.</p><p>Stir it.</p>
+        <p>Let it stand.</p><div class="notice">This page moves to a new address soon.</div><p>Write!</p>
+        <div class="comments"><p>Works.</p><p>Mine was far too thin, so I added more soot on the second day.</p>
+        <p>Thanks</p></div><p>Keep the rest in a jar.</p></article><footer>Bye</footer>""",
+     {"Ink.", "Soot, glue and water make a good black ink.", "Stir it.", "Let it stand.", "Write!",
+      "Keep the rest in a jar."}),
 )

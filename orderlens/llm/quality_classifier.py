@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from orderlens.llm.columns import computed_once
 from orderlens.session import materialize
 
 SYMBOLS = b"#*$%&|<>!=~^_{}[]\\"
@@ -91,25 +92,30 @@ def _logits(rows: DataFrame, content: LogisticRegressionModel, metadata: Logisti
     return scored.withColumn("logits", array_to_vector(F.array(logit("content"), logit("metadata")))).drop(*extra)
 
 
-def co_train(docs: DataFrame, labels: DataFrame, rounds: int = 2, sure: float = 0.97,
-             max_labelled: int = 20_000) -> CoTrained | None:
+def co_train(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame | None = None, rounds: int = 2,
+             sure: float = 0.97, max_labelled: int = 20_000) -> CoTrained | None:
     """Train on ``docs`` and ``labels`` (doc_id, quality 0 or 1).
 
-    At most ``max_labelled`` labels are used, chosen by a hash of the id; a
-    fifth of them is kept aside for calibration. All other documents take part
-    in the exchange.
+    Labelled texts come from ``labelled_docs`` (default: ``docs``), which helps
+    where ``docs`` have already lost their worst. At most ``max_labelled``
+    labels are used, chosen by a hash of the id; a fifth of them is kept aside
+    for calibration. All other documents take part in the exchange.
     """
-    views = materialize(_views(docs, [F.col("doc_id")]), name="quality-views")
     truth = (labels.filter("doc_id is not null and quality is not null").groupBy("doc_id")
              .agg((F.avg("quality") >= 0.5).cast("double").alias("label")))
-    chosen = truth.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    known = materialize(views.join(chosen, "doc_id").withColumn("weight", F.lit(1.0)), name="quality-labelled")
+    # At most max_labelled short rows, so small enough to send to every task.
+    chosen = F.broadcast(materialize(truth.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled),
+                                     name="quality-labels"))
+    source = (docs if labelled_docs is None else labelled_docs).select("doc_id", "text", "source", "lang", "n_chars")
+    known = materialize(_views(source.join(chosen, "doc_id"), [F.col("doc_id"), F.col("label")])
+                        .withColumn("weight", F.lit(1.0)), name="quality-labelled")
     aside = F.pmod(F.hash("doc_id", F.lit("aside")), F.lit(5)) == 0
     learn, held = known.filter(~aside), known.filter(aside)
     classes = [part.agg(F.min("label"), F.max("label")).first() for part in (learn, held)]
     if any(tuple(c) != (0.0, 1.0) for c in classes):
         return None
-    pool = views.join(chosen, "doc_id", "left_anti")
+    unlabelled = docs.select("doc_id", "text", "source", "lang", "n_chars").join(chosen, "doc_id", "left_anti")
+    pool = materialize(_views(unlabelled, []), name="quality-pool")
     content, metadata = _fit(learn, "content"), _fit(learn, "metadata")
     n_learn = learn.count()
     for _ in range(rounds):
@@ -133,4 +139,5 @@ def score(docs: DataFrame, model: CoTrained | None) -> DataFrame:
     if model is None:
         return docs.select(row, F.lit(None).cast("double").alias("quality"), F.lit(True).alias("kept"))
     scored = model.combined.transform(_logits(_views(docs, [row]), model.content, model.metadata))
-    return scored.select("row", _chance("logits").alias("quality")).withColumn("kept", F.col("quality") >= 0.5)
+    quality = _chance("logits")
+    return computed_once(scored, ["row"], [quality.alias("quality"), (quality >= 0.5).alias("kept")])

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.columns import computed_once
+
 SPACES = r"[\x20\x09-\x0D]+"
 
 # Rule name -> bit. Bits are never reused, so stored ledgers stay readable.
@@ -28,6 +30,8 @@ RULE_BITS = {
     "capitals": 5,
 }
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals")
+
 # A policy never changes once published; a new choice of rules is a new version.
 POLICIES = {
     "base": ("few_words", "repeated_phrases"),
@@ -112,7 +116,9 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_i
         count(F.length("_letters") - F.length(F.regexp_replace("_letters", r"\p{Lu}+", ""))).alias("n_capitals"))
     bits = [F.when(failed, F.lit(1 << RULE_BITS[rule])).otherwise(F.lit(0))
             for rule, failed in _rules().items()]
-    return measured.withColumn("failed_rules", reduce(lambda a, b: a.bitwiseOR(b), bits))
+    failed = reduce(lambda a, b: a.bitwiseOR(b), bits).alias("failed_rules")
+    ledger = measured.select(*keep, *MEASURES, failed)
+    return computed_once(ledger, keep, [*MEASURES, "failed_rules"])
 
 
 def passes(policy: str, failed_rules: str = "failed_rules") -> Column:
