@@ -10,6 +10,8 @@ what they stored, read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from orderlens.operators import (
 from orderlens.operators.risk_model import return_risk_scores
 from orderlens.plans import findings as findings_plan
 from orderlens.plans import narrative
-from orderlens.session import materialize, new_run_dir
+from orderlens.session import checkpoint_root, materialize, new_run_dir
 from orderlens.sources import csv_lines, stores, warehouse
 from orderlens.sources.tables import load_shop, read_table
 
@@ -61,8 +63,9 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh of the typed store tables from the landed rows; their shapes."""
     orders, customers, products = _shop(spark, folder)
-    location = new_run_dir(spark, "warehouse")
-    database = "shop_store_" + location.rsplit("-", 1)[-1]
+    # One store per source folder: loading the folder again refreshes the same tables.
+    database = "shop_store_" + hashlib.md5(folder.rstrip("/").encode()).hexdigest()[:12]
+    location = f"{checkpoint_root(spark)}/{database}"
     return warehouse.reload_warehouse(spark, database, location, orders, customers, products)
 
 
@@ -70,9 +73,7 @@ def order_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed orders from landing CSV lines; bad lines go to a quarantine table."""
     lines = read_table(spark, folder, "order_csv_lines")
     run = new_run_dir(spark, "csv-ingest")
-    orders_path, _ = csv_lines.store_landing_lines(lines, f"{run}/landed")
-    return spark.read.parquet(orders_path).select(
-        "file_name", "line_no", *csv_lines.ORDER_CSV_COLUMNS)
+    return csv_lines.store_landing_lines(lines, f"{run}/landed")
 
 
 def order_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +202,7 @@ def column_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Row and column counts of the landed tables."""
-    return quality.table_shapes({name: read_table(spark, folder, name)
+    return quality.table_shapes({name: spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
                                  for name in ("shop_orders", "shoppers", "catalog")})
 
 
@@ -227,13 +228,15 @@ def orders_before_signup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_cleaning(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the clean order table and the dropped duplicates; return the clean table."""
+    """Store the clean order table, the dropped duplicates and the NULL counts
+    before and after imputation; return the clean table."""
     orders, _, _ = _shop(spark, folder)
     run = new_run_dir(spark, "order-cleaning")
     groups = _stored_groups(orders)
     kept = cleaning.kept_from_groups(groups)
     cleaning.impute_orders(kept).write.parquet(f"{run}/clean_orders")
     cleaning.duplicate_orders(orders, groups).write.parquet(f"{run}/dropped_duplicates")
+    cleaning.null_counts_by_stage(orders, kept).write.parquet(f"{run}/null_counts")
     return spark.read.parquet(f"{run}/clean_orders")
 
 
@@ -349,14 +352,16 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.dedupe_orders(orders)
 
 
-def _enriched_kept(spark: SparkSession, folder: str) -> DataFrame:
-    # Rates need no imputation and no outlier flag: kept rows with dimensions.
+def _kept_with(spark: SparkSession, folder: str, customer: tuple[str, ...] = (),
+               product: tuple[str, ...] = ()) -> DataFrame:
+    """Kept orders with the named customer and product columns; rates need no more."""
     orders, customers, products = _shop(spark, folder)
     kept = cleaning.dedupe_orders(orders)
-    dims_c = joins.distinct_customers(customers).select("customer_id", "city", "city_tier")
-    return (kept.join(products.select("product_id", "category"), "product_id", "left")
-            .join(dims_c, "customer_id", "left")
-            .withColumn("year_month", F.date_format("order_date", "yyyy-MM")))
+    if product:
+        kept = kept.join(products.select("product_id", *product), "product_id", "left")
+    if customer:
+        kept = kept.join(joins.stored_customers(customers, *customer), "customer_id", "left")
+    return kept
 
 
 def payment_return_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,7 +371,7 @@ def payment_return_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_return_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Clean return rate per method and city tier."""
-    return rates.segment_return_rates(_enriched_kept(spark, folder))
+    return rates.segment_return_rates(_kept_with(spark, folder, ("city_tier",)))
 
 
 def cod_return_hypothesis(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,7 +382,7 @@ def cod_return_hypothesis(spark: SparkSession, folder: str) -> DataFrame:
 
 def cod_tier_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """COD order count and return rate per city tier."""
-    return rates.segment_drilldown(rates.segment_return_rates(_enriched_kept(spark, folder)))
+    return rates.segment_drilldown(rates.segment_return_rates(_kept_with(spark, folder, ("city_tier",))))
 
 
 def cod_card_rate_ratio(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,12 +392,12 @@ def cod_card_rate_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 def highest_risk_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Method and city tier with the highest return rate."""
-    return rates.highest_risk_segment(rates.segment_return_rates(_enriched_kept(spark, folder)))
+    return rates.highest_risk_segment(rates.segment_return_rates(_kept_with(spark, folder, ("city_tier",))))
 
 
 def highest_risk_segment_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Per city, the riskiest method and the COD verdict."""
-    return rates.highest_risk_segment_by_city(_enriched_kept(spark, folder))
+    return rates.highest_risk_segment_by_city(_kept_with(spark, folder, ("city",)))
 
 
 def monthly_method_return_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,13 +409,14 @@ def monthly_method_return_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_method_return_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Return rate per product category and payment method."""
-    return rates.return_rates(_enriched_kept(spark, folder), ["category", "payment_method"]).drop(
-        "return_mean")
+    return rates.return_rates(_kept_with(spark, folder, product=("category",)),
+                              ["category", "payment_method"]).drop("return_mean")
 
 
 def cod_hypothesis_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """COD verdict and COD / card ratio per city tier and category."""
-    return rates.cod_hypothesis_by_segment(_enriched_kept(spark, folder))
+    return rates.cod_hypothesis_by_segment(
+        _kept_with(spark, folder, ("city_tier",), ("category",)))
 
 
 def return_rate_chart_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -566,11 +572,25 @@ def narrative_generation(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("scope", "scope_value", "route", "narrative", "tokens", "passed")
 
 
+def saved_text_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Narratives saved as one text file per group, checked against the saved findings."""
+    run = new_run_dir(spark, "saved-texts")
+    scoped = _store_scoped_findings(spark, folder, run)
+    replies = read_table(spark, folder, "model_replies")
+    stores.write_narrative_files(narrative.generate_narratives(scoped, replies), f"{run}/texts")
+    return narrative.check_texts(stores.read_narrative_files(spark, f"{run}/texts"), scoped)
+
+
 def narrative_store_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Narratives stored by route and read back."""
+    """Narratives stored by route and as loose text files; the rows of the store
+    with their texts as read back from the files."""
     run = new_run_dir(spark, "narrative-store")
     scoped = _store_scoped_findings(spark, folder, run)
     replies = read_table(spark, folder, "model_replies")
     stores.write_narratives(narrative.generate_narratives(scoped, replies), f"{run}/store")
-    return stores.read_narratives(spark, f"{run}/store")
+    stored = stores.read_narratives(spark, f"{run}/store")
+    stores.write_narrative_files(stored, f"{run}/texts")
+    texts = stores.read_narrative_files(spark, f"{run}/texts").select("text_id", "narrative")
+    return (stored.drop("narrative").withColumn("text_id", stores.text_id()).join(texts, "text_id")
+            .select(*stores.NARRATIVE_COLUMNS))
 

@@ -88,7 +88,7 @@ def duplicate_orders(orders: DataFrame, groups: DataFrame | None = None) -> Data
 
     Replayed copies are first collapsed into one row with a count, so a
     file replayed many times costs one row per order; the copies are
-    expanded again only on output. Together with one row per kept order the
+    expanded again only on output. Only groups of several rows are joined. Together with one row per kept order the
     result partitions the input. ``groups`` may be a stored
     ``natural_key_groups`` table of the same orders, saving the dedupe.
     """
@@ -97,13 +97,14 @@ def duplicate_orders(orders: DataFrame, groups: DataFrame | None = None) -> Data
               .groupBy(*ORDER_COLUMNS, "_method")
               .agg(F.count(F.lit(1)).alias("_copies")))
     if groups is not None:
-        kept = groups.select(*NATURAL_KEY, "kept_order_id")
+        kept = groups.filter(F.col("group_rows") > 1).select(*NATURAL_KEY, "kept_order_id")
     else:
         kept = (copies
                 .withColumnRenamed("payment_method", "_raw_method")
                 .withColumnRenamed("_method", "payment_method")
                 .groupBy(*NATURAL_KEY)
-                .agg(F.min("order_id").alias("kept_order_id")))
+                .agg(F.min("order_id").alias("kept_order_id"), F.sum("_copies").alias("group_rows"))
+                .filter(F.col("group_rows") > 1))
     c = copies.alias("c")
     k = kept.alias("k")
     key_match = reduce(lambda a, b: a & b, [

@@ -5,8 +5,9 @@ its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (and
 AQE re-checks that with runtime sizes), otherwise it sort-merges. The
 product catalogue is small and is broadcast in practice; the customer
 table grows with the business and is not assumed small. A customer that
-places a large share of all orders is a skewed join key, which AQE's
-skew-join handling splits across tasks.
+places a large share of all orders is a skewed join key. AQE splits such a
+key only if nothing but a sort stands between the join and its shuffles, so
+joins of single orders read the distinct customers from a stored table.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.expressions import order_value, year_month
 from orderlens.operators.cleaning import clean_orders, dedupe_orders, impute_orders
 from orderlens.operators.outliers import flag_outliers, iqr_fences
+from orderlens.session import materialize
 
 
 def distinct_customers(customers: DataFrame) -> DataFrame:
@@ -24,6 +26,11 @@ def distinct_customers(customers: DataFrame) -> DataFrame:
     return customers.dropDuplicates(["customer_id"])
 
 
+def stored_customers(customers: DataFrame, *columns: str) -> DataFrame:
+    """``distinct_customers`` with the given columns, computed once and stored for a join of single orders."""
+    return materialize(distinct_customers(customers).select("customer_id", *columns), name="customers")
+
+
 def star_join(orders: DataFrame, products: DataFrame | None = None,
               customers: DataFrame | None = None,
               product_cols: tuple[str, ...] = ("category", "price"),
@@ -56,7 +63,7 @@ def enrich_orders(clean: DataFrame, products: DataFrame, customers: DataFrame,
     Left joins: an order with an unknown product or customer stays, with
     NULL attributes. ``fences`` is the one-row result of ``iqr_fences``.
     """
-    dims_c = distinct_customers(customers).select("customer_id", "city", "city_tier")
+    dims_c = stored_customers(customers, "city", "city_tier")
     out = (clean
            .join(products.select("product_id", "category", "price"), "product_id", "left")
            .join(dims_c, "customer_id", "left")

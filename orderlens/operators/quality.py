@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import normalize_text
+from orderlens.operators.joins import stored_customers
 
 
 def key_violations(df: DataFrame, key: str) -> DataFrame:
@@ -143,7 +144,7 @@ def orders_before_signup(orders: DataFrame, customers: DataFrame) -> DataFrame:
     One row per distinct order id; orders of NULL or unknown customers are
     not listed.
     """
-    signups = customers.dropDuplicates(["customer_id"]).select("customer_id", "signup_date")
+    signups = stored_customers(customers, "signup_date")
     early = (orders.select("order_id", "customer_id", "order_date")
              .join(signups, "customer_id", "inner")
              .filter(F.col("order_date") < F.col("signup_date")))

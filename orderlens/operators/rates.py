@@ -158,5 +158,6 @@ def return_rate_series(rates: DataFrame, focus: str = FOCUS_METHOD) -> DataFrame
                                              "payment_method"))
     return rates.select(
         "payment_method", "return_rate_pct", pos.alias("position"),
-        F.concat(F.format_string("%.1f", F.col("return_rate_pct")), F.lit("%")).alias("label"),
+        F.when(F.col("return_rate_pct").isNotNull(),
+               F.format_string("%.1f%%", F.col("return_rate_pct"))).alias("label"),
         (F.col("payment_method") == F.lit(focus)).alias("is_focus"))

@@ -159,8 +159,8 @@ def raw_order_reports(orders: DataFrame, customers: DataFrame, products: DataFra
                       name_prefix: str = "A") -> DataFrame:
     """All nine raw reports as one run: (report, row as JSON).
 
-    Each report keeps its own plan; the union lets Spark schedule them as
-    one job and share the scans.
+    Each report keeps its own plan and reads the tables it needs. Missing
+    values are written as JSON nulls.
     """
     reports = {
         "order_totals": order_totals(orders, products),
@@ -178,7 +178,7 @@ def raw_order_reports(orders: DataFrame, customers: DataFrame, products: DataFra
     parts = []
     for name, df in reports.items():
         parts.append(df.select(F.lit(name).alias("report"),
-                               F.to_json(F.struct(*df.columns)).alias("row")))
+                               F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -121,7 +121,8 @@ def _facet(df: DataFrame, by: list[str], **cols) -> DataFrame:
 def findings_from_facts(facts: DataFrame, raw: DataFrame, by: list[str]) -> DataFrame:
     """One findings record per ``by`` group from the fine and raw fact tables."""
     zero = F.lit(0).cast("decimal(38,4)")
-    clean = facts.groupBy(*by).agg(F.sum("value_sum").alias("clean_sum"))
+    clean = facts.groupBy(*by).agg(F.sum("value_sum").alias("clean_sum"),
+                                   F.sum("orders").alias("clean_orders"))
     raw_tot = raw.groupBy(*by).agg(F.sum("raw_sum").alias("raw_sum"))
 
     methods = (facts.filter(F.col("payment_method").isNotNull())
@@ -164,7 +165,7 @@ def findings_from_facts(facts: DataFrame, raw: DataFrame, by: list[str]) -> Data
                  F.when(cor.isNotNull(), F.struct(-cor, ym))).alias("true_peak"))
 
     facets = [
-        _facet(clean, by, clean_sum=F.col("clean_sum")),
+        _facet(clean, by, clean_sum=F.col("clean_sum"), clean_orders=F.col("clean_orders")),
         _facet(raw_tot, by, raw_sum=F.col("raw_sum")),
         _facet(methods, by, rates=F.col("rates")),
         _facet(segments, by, segment=F.col("segment")),
@@ -178,8 +179,7 @@ def findings_from_facts(facts: DataFrame, raw: DataFrame, by: list[str]) -> Data
         return F.any_value(name, ignoreNulls=True).alias(name)
 
     combined = union.groupBy(*by).agg(
-        F.count("clean_sum").alias("has_clean"),
-        one("clean_sum"), one("raw_sum"), one("rates"), one("segment"),
+        one("clean_orders"), one("clean_sum"), one("raw_sum"), one("rates"), one("segment"),
         one("apparent"), one("true_peak"))
     clean_total = round_money(F.coalesce("clean_sum", zero))
     raw_total = round_money(F.coalesce("raw_sum", zero))
@@ -189,7 +189,7 @@ def findings_from_facts(facts: DataFrame, raw: DataFrame, by: list[str]) -> Data
         apparent.getField("apparent_revenue_inr").alias("apparent_revenue_inr"),
         apparent.getField("corrected_revenue_inr").alias("corrected_revenue_inr")))
     true_peak = F.when(F.col("true_peak").isNotNull(), F.col("true_peak"))
-    return combined.filter(F.col("has_clean") > 0).select(
+    return combined.filter(F.col("clean_orders") > 0).select(
         *by,
         clean_total.cast("double").alias("cleaned_total_revenue_inr"),
         raw_total.cast("double").alias("raw_total_revenue_inr"),

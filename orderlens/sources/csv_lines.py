@@ -109,7 +109,7 @@ _CHECKED = [c for c in ORDER_CSV_COLUMNS if c in INTEGER_COLUMNS or c in DATE_CO
 
 
 def classify_landing_lines(lines: DataFrame) -> DataFrame:
-    """Every non-header line with its verdict: 'ok', 'blank', 'field_count' or 'bad_value'.
+    """Every non-header line with its verdict: 'ok', 'blank', 'no_header', 'field_count' or 'bad_value'.
 
     ``bad_column`` is the first column, in the file's header order, whose
     value fails its type.
@@ -120,6 +120,7 @@ def classify_landing_lines(lines: DataFrame) -> DataFrame:
     first_name = F.coalesce(*[F.when(F.col(f"_bad_{c}") & (F.col(_pos(c)) == first_pos), F.lit(c))
                               for c in _CHECKED])
     status = (F.when(F.col("blank"), F.lit("blank"))
+              .when(F.col("field_ok").isNull(), F.lit("no_header"))
               .when(~F.col("field_ok"), F.lit("field_count"))
               .when(first_pos.isNotNull(), F.lit("bad_value"))
               .otherwise(F.lit("ok")))
@@ -161,16 +162,16 @@ def ingest_order_lines(lines: DataFrame) -> DataFrame:
 def reject_order_lines(lines: DataFrame) -> DataFrame:
     """Quarantined lines: file_name, line_no, reason, bad_column, line (raw text)."""
     classified = classify_landing_lines(lines)
-    bad = F.col("status").isin("field_count", "bad_value")
+    bad = ~F.col("status").isin("ok", "blank")
     return _rows_where(classified, bad, _reject_columns())
 
 
-def store_landing_lines(lines: DataFrame, path: str) -> tuple[str, str]:
+def store_landing_lines(lines: DataFrame, path: str) -> DataFrame:
     """Classify every line once and store typed orders and rejects side by side.
 
     One pass writes both tables: the classified lines are stored
     partitioned by ``kind`` (``orders`` or ``rejects``; blank lines are
-    dropped). Returns the two folder paths.
+    dropped). Returns the typed orders, read back.
     """
     classified = classify_landing_lines(lines)
     good = F.struct(*_good_columns(), *[F.lit(None).cast("string").alias(n)
@@ -179,13 +180,16 @@ def store_landing_lines(lines: DataFrame, path: str) -> tuple[str, str]:
                    *[F.lit(None).cast(t).alias(c) for c, t in _TYPED_TYPES],
                    F.col("status").alias("reason"), F.col("bad_column"), F.col("line"))
     kind = (F.when(F.col("status") == "ok", F.lit("orders"))
-            .when(F.col("status").isin("field_count", "bad_value"), F.lit("rejects")))
+            .when(F.col("status") != "blank", F.lit("rejects")))
     rows = F.filter(F.array(F.struct(kind.alias("kind"),
                                      F.when(kind == "orders", good).otherwise(bad).alias("r"))),
                     lambda x: x["kind"].isNotNull())
     (classified.select(F.inline(rows)).select("kind", "r.*")
      .write.partitionBy("kind").parquet(path))
-    return f"{path}/kind=orders", f"{path}/kind=rejects"
+    # With a declared schema a set without a single good line reads as no rows.
+    schema = ", ".join(["file_name string", "line_no int", *[f"{c} {t}" for c, t in _TYPED_TYPES], "kind string"])
+    stored = lines.sparkSession.read.schema(schema).parquet(path)
+    return stored.filter("kind = 'orders'").select("file_name", "line_no", *ORDER_CSV_COLUMNS)
 
 
 _TYPED_TYPES = [(c, "int" if c in INTEGER_COLUMNS else "date" if c in DATE_COLUMNS else "string")

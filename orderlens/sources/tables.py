@@ -112,13 +112,17 @@ class ShopTables:
     products: DataFrame
 
 
-def load_shop(spark: SparkSession, folder: str) -> ShopTables:
-    """Orders, customers and products from a folder of landed tables."""
-    return ShopTables(
-        orders=read_table(spark, folder, "shop_orders"),
-        customers=read_table(spark, folder, "shoppers"),
-        products=read_table(spark, folder, "catalog"),
-    )
+def load_shop(spark: SparkSession, folder: str, file_format: str = "parquet") -> ShopTables:
+    """Orders, customers and products from a folder of landed tables.
+
+    With ``file_format="csv"`` the tables are CSV files named after them.
+    """
+    def table(name: str) -> DataFrame:
+        if file_format == "csv":
+            return csv_scan(spark, f"{folder.rstrip('/')}/{name}.csv", SCHEMAS[name])
+        return read_table(spark, folder, name)
+
+    return ShopTables(orders=table("shop_orders"), customers=table("shoppers"), products=table("catalog"))
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -129,12 +133,16 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     column order in the file does not matter and extra columns are
     dropped; the listed tokens (and empty fields) are NULL. Values that do
     not fit their declared type become NULL rather than failing the read.
-    Without a schema every column stays text.
+    Without a schema Spark infers the types from the data.
     """
     from pyspark.sql import functions as F
 
     raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-           .option("mode", "PERMISSIVE").csv(path))
+           .option("mode", "PERMISSIVE"))
+    if schema is None:
+        return (raw.option("inferSchema", "true")
+                .option("nullValue", next((t for t in null_values if t), "")).csv(path))
+    raw = raw.csv(path)
     present = set(raw.columns)
     tokens = [t for t in null_values if t != ""]
 
@@ -142,8 +150,6 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
         c = F.col(f"`{name}`")
         return F.when(c.isNull() | c.isin(*tokens) if tokens else c.isNull(), F.lit(None)).otherwise(c)
 
-    if schema is None:
-        return raw.select(*[value(c).alias(c) for c in raw.columns])
     cols = []
     for field in schema.fields:
         if field.name in present:

@@ -29,10 +29,16 @@ TABLE_DDL = {
 }
 
 
-def define_tables(spark: SparkSession, database: str, location: str) -> None:
-    """Create the database and its three tables if absent."""
+def define_tables(spark: SparkSession, database: str, location: str, recreate: bool = False) -> None:
+    """Create the database and its three tables if absent.
+
+    ``recreate`` drops the table definitions first, so that changed column
+    definitions take effect; the next reload replaces the stored rows.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for table, ddl in TABLE_DDL.items():
+        if recreate:
+            spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({ddl}) USING parquet "
                   f"LOCATION '{location}/{table}'")
 

@@ -11,9 +11,8 @@ micro-batch that is replayed after a failure writes nothing twice.
   every double-submitted order, naming the order it repeats. Within a
   micro-batch the first row per key is one grouped ``min`` (map-side
   pre-aggregated); across batches the stored clean table is the keyed
-  state: a batch anti-joins against it, on the natural key plus the order
-  month the table is partitioned by, so Spark prunes to the months a batch
-  touches. Replaying a batch finds its rows already stored and adds none.
+  state: a batch anti-joins against it, reading only the partitions of the
+  order months that the batch holds. Replaying a batch finds its rows already stored and adds none.
 * ``start_running_aggregate``: a streaming ``groupBy`` in update mode (state
   per month or per method, so it stays small); each batch appends its
   updated rows tagged with the batch id, and ``read_running_aggregate``
@@ -34,6 +33,8 @@ from orderlens.operators.cleaning import NATURAL_KEY, ORDER_COLUMNS
 from orderlens.sources.tables import ORDERS_SCHEMA
 
 PARTITION = "order_month"
+# At most this many files per month and micro-batch.
+MONTH_FILES = 4
 
 
 def read_order_stream(spark: SparkSession, source: str, schema: StructType = ORDERS_SCHEMA,
@@ -97,13 +98,18 @@ def _fold_batch(spark: SparkSession, orders: DataFrame, clean_path: str, alerts_
               .select(*NATURAL_KEY, PARTITION, F.col("f.order_id").alias("order_id"),
                       F.col("f.loaded_at").alias("loaded_at")))
 
-    stored = _read_if_present(spark, clean_path, CLEAN_SCHEMA)
+    # A few dozen months at most, given to the scans as literals so that they list only those partitions.
+    months = [r[0] for r in orders.select(PARTITION).distinct().collect()]
+    touched = F.col(PARTITION).isin(months)
+
+    stored = _read_if_present(spark, clean_path, CLEAN_SCHEMA).filter(touched)
     new_firsts = (firsts.alias("b").join(stored.alias("s"), _key_match("b", "s"), "left_anti")
                   .select(*ORDER_COLUMNS, PARTITION))
-    new_firsts.write.mode("append").partitionBy(PARTITION).parquet(clean_path)
+    # Gathered by month, so that a batch adds few files to each partition.
+    new_firsts.repartition(PARTITION, F.pmod(F.hash("order_id"), F.lit(MONTH_FILES))).write.mode("append").partitionBy(PARTITION).parquet(clean_path)
 
     # The first order of every key in this batch, now that the table holds it.
-    stored = _read_if_present(spark, clean_path, CLEAN_SCHEMA)
+    stored = _read_if_present(spark, clean_path, CLEAN_SCHEMA).filter(touched)
     first_of = (orders.alias("o")
                 .join(stored.alias("s"), _key_match("o", "s"), "inner")
                 .filter(F.col("o.order_id") != F.col("s.order_id"))
@@ -114,7 +120,7 @@ def _fold_batch(spark: SparkSession, orders: DataFrame, clean_path: str, alerts_
                         F.col("o.loaded_at").alias("loaded_at"),
                         F.col("s.loaded_at").alias("first_loaded_at"),
                         F.col(f"o.{PARTITION}").alias(PARTITION)))
-    seen = _read_if_present(spark, alerts_path, ALERT_SCHEMA).select("order_id", PARTITION)
+    seen = _read_if_present(spark, alerts_path, ALERT_SCHEMA).filter(touched).select("order_id", PARTITION)
     new_alerts = first_of.join(seen, ["order_id", PARTITION], "left_anti")
     new_alerts.write.mode("append").partitionBy(PARTITION).parquet(alerts_path)
 
