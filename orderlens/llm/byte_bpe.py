@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded words are remembered up to this many, then forgotten and encoded anew when met again.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
+# Texts are encoded in blocks of about this many characters, which bounds the memory of their words.
+BLOCK_CHARS = 6_000_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -190,6 +192,13 @@ def encode_block(texts: list[str], vocabulary: Vocabulary, known: dict[str, byte
         yield b"".join(map(ids.__getitem__, words))
 
 
+def _blocks(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Consecutive rows of a batch with about ``BLOCK_CHARS`` characters of text each."""
+    sizes = batch["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS
+    for _, block in batch.groupby(sizes.to_numpy(), sort=False):
+        yield block
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """One row per document: doc_id and ``ids``, its token ids as packed
     little-endian unsigned 32-bit integers."""
@@ -198,11 +207,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, bytes] = {}
-        for batch in batches:
+        for block in (block for batch in batches for block in _blocks(batch)):
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
-            texts = [text or "" for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
+            texts = [text or "" for text in block["text"]]
+            yield pd.DataFrame({"doc_id": block["doc_id"],
                                 "ids": list(encode_block(texts, shared.value, known))})
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids binary")
