@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded words are remembered up to this many, then forgotten and encoded anew when met again.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 # Texts are encoded in blocks of about this many characters, which bounds the memory of their words.
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 2_500_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
