@@ -97,7 +97,8 @@ def figure_needle(amount: ColumnLike) -> Column:
     """A figure as the narrative check looks for it.
 
     Two decimals (half-up), then trailing zeros and a trailing point
-    removed: 97358.30 -> ``97358.3``, 2501.00 -> ``2501``.
+    removed: 97358.30 -> ``97358.3``, 2501.00 -> ``2501``. NULL stays NULL.
     """
     fixed = F.format_string("%.2f", F.round(_col(amount).cast("decimal(38,4)"), 2).cast("double"))
-    return F.regexp_replace(F.regexp_replace(fixed, "0+$", ""), "\\.$", "")
+    return F.when(_col(amount).isNotNull(),
+                  F.regexp_replace(F.regexp_replace(fixed, "0+$", ""), "\\.$", ""))

@@ -530,6 +530,13 @@ def template_narratives(spark: SparkSession, folder: str) -> DataFrame:
     return narrative.render_narratives(_scoped(spark, folder), narrative.SCOPE_KEYS)
 
 
+def findings_by_customer_narratives(spark: SparkSession, folder: str) -> DataFrame:
+    """Template narrative per customer, stored, with the outcome of its figure checks."""
+    found = materialize(findings_by_customer(spark, folder), name="customer-findings")
+    checked = narrative.checked_templates(found, ["customer_id"])
+    return warehouse.write_table(checked, f"{new_run_dir(spark, 'customer-narratives')}/narratives")
+
+
 def narrative_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """System and user prompts per findings group."""
     return narrative.build_prompts(_scoped(spark, folder), narrative.SCOPE_KEYS)

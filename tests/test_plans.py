@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from orderlens import jobs
+from orderlens.operators import quality
+from orderlens.sources.tables import load_shop
 
 
 def _plan(df) -> str:
@@ -33,3 +35,30 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     df = jobs.rating_coverage(spark, f"{data_dir}/sf0.001")
     plan = _plan(df)
     assert "ReadSchema: struct<rating:int>" in plan
+
+
+def test_a_hot_customer_is_split(spark, data_dir, tmp_path):
+    """With thresholds low enough for small tables, Spark splits the join of single orders."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        shop = load_shop(spark, f"{data_dir}/sf0.01")
+        # The test table is one file; Spark splits a key only between the tasks that wrote it.
+        early = quality.orders_before_signup(shop.orders.repartition(8), shop.customers)
+        for df in (jobs.enriched_orders(spark, f"{data_dir}/sf0.01"), early):
+            df.collect()
+            assert "skew=true" in _plan(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_tier_rates_leave_the_catalogue_alone(spark, data_dir):
+    assert "category" not in _plan(jobs.segment_return_rates(spark, f"{data_dir}/sf0.001"))

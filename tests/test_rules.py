@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.expressions import figure_needle, normalize_text, order_value, rate_pct
 from orderlens.operators import cleaning, correlation, joins, outliers, rates, trends
 from orderlens.plans import narrative
+from orderlens.plans.findings import build_findings
 from orderlens.sources.tables import CUSTOMERS_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA
 
 D = dt.date(2025, 1, 5)
@@ -164,3 +165,30 @@ def test_duplicate_audit_from_stored_groups_is_the_same(spark, data_dir):
     groups = cleaning.natural_key_groups(orders)
     assert rows(cleaning.duplicate_orders(orders, groups)) == rows(cleaning.duplicate_orders(orders))
     assert rows(cleaning.kept_from_groups(groups)) == rows(cleaning.dedupe_orders(orders))
+
+
+def test_findings_keep_groups_without_a_valued_order(spark):
+    products = spark.createDataFrame([("P1", "Soap", "Bath", Decimal("10.00")), ("P2", "Comb", "Hair", None)],
+                                     PRODUCTS_SCHEMA)
+    customers = spark.createDataFrame([("C1", "Ann", "Pune", 2, D, "Ad", None)], CUSTOMERS_SCHEMA)
+    orders = orders_df(spark, [
+        order("O1", qty=2, method="COD", ret=1), order("O2", qty=2, method="COD", ret=1),  # submitted twice
+        order("O3", qty=1, disc=50), order("O4", prod="P2", ret=1), order("O5", cust=None, prod=None)])
+    found = {r["category"]: r for r in build_findings(orders, products, customers, "category").collect()}
+    assert set(found) == {"Bath", "Hair", None}
+    bath = found["Bath"]
+    assert (bath["cleaned_total_revenue_inr"], bath["raw_total_revenue_inr"]) == (25.0, 45.0)
+    assert bath["duplicate_reconciliation_delta_inr"] == 20.0
+    assert bath["return_rate_by_payment"] == {"CARD": 0.0, "COD": 100.0}
+    assert tuple(bath["highest_risk_segment"]) == ("COD", 2, 100.0)
+    # Kept quantities are 2, 1, 1, 1, so the upper fence is 1.625 and the pair of soaps is an outlier.
+    assert tuple(bath["true_peak_month"]) == ("2025-01", 5.0)
+    assert tuple(bath["outlier_inflated_month"]) == ("2025-01", 25.0, 5.0)
+    assert found["Hair"]["cleaned_total_revenue_inr"] == 0.0
+    assert found["Hair"]["return_rate_by_payment"] == {"CARD": 100.0}
+
+
+def test_a_method_without_a_rate_has_no_label(spark):
+    series = rates.return_rate_series(spark.createDataFrame(
+        [("COD", 12.5), ("UPI", None)], "payment_method string, return_rate_pct double"))
+    assert {r["payment_method"]: r["label"] for r in series.collect()} == {"COD": "12.5%", "UPI": None}

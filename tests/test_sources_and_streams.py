@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from orderlens import jobs
-from orderlens.operators import cleaning
+from orderlens.operators import cleaning, reports
 from orderlens.plans import findings as findings_plan
 from orderlens.plans import narrative
 from orderlens.sources import csv_lines, stores, warehouse
@@ -258,3 +258,30 @@ def test_pre_aggregated_findings_equal_a_row_level_build(spark, data_dir):
         got = findings_plan.findings_from_facts(
             findings_plan.findings_facts(kept, t.products, t.customers, dims), raw, dims)
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_landing_lines_without_a_header_or_a_good_line(spark, tmp_path):
+    lines = spark.createDataFrame([("a.csv", 2, "O1,C1"), ("b.csv", 1, "order_id,customer_id"), ("b.csv", 2, "x")],
+                                  "file_name string, line_no int, line string")
+    assert csv_lines.store_landing_lines(lines, f"{tmp_path}/landed").count() == 0
+    reasons = {r["file_name"]: r["reason"] for r in csv_lines.reject_order_lines(lines).collect()}
+    assert reasons == {"a.csv": "no_header", "b.csv": "field_count"}
+
+
+def test_a_changed_text_file_fails_its_check(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    assert jobs.saved_text_check(spark, folder).filter("route = 'offline' and not passed").count() == 0
+    scoped = jobs._scoped(spark, folder)
+    texts = narrative.render_narratives(scoped, narrative.SCOPE_KEYS).withColumn("route", F.lit("offline"))
+    stores.write_narrative_files(texts.withColumn("narrative", F.regexp_replace("narrative", "[0-9]", "")),
+                                 f"{tmp_path}/texts")
+    checked = narrative.check_texts(stores.read_narrative_files(spark, f"{tmp_path}/texts"), scoped)
+    assert checked.count() == scoped.count() and checked.filter("passed").count() == 0
+
+
+def test_shop_tables_from_csv_files(spark, data_dir, tmp_path):
+    t = load_shop(spark, f"{data_dir}/sf0.001")
+    for name, df in (("shop_orders", t.orders), ("shoppers", t.customers), ("catalog", t.products)):
+        df.write.option("header", "true").option("escape", '"').csv(f"{tmp_path}/{name}.csv")
+    back = load_shop(spark, str(tmp_path), file_format="csv")
+    assert rows(reports.order_totals(back.orders, back.products)) == rows(reports.order_totals(t.orders, t.products))
