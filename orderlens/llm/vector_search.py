@@ -90,6 +90,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     keys = ("query_block", "block")
     found = queries.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(
         lambda q, c: best_in_block(q, c, k), "query_row long, query_id long, vec_id long, score long")
+    # Stored, since a later count would otherwise drop columns that the block function reads.
+    found = materialize(found, name="search-matches")
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
