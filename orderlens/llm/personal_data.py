@@ -16,8 +16,10 @@ most a few dozen rows. Offsets count code points. Null texts count as empty.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -110,14 +112,28 @@ def _votes(kind: str, text: str, start: int, end: int) -> tuple[int, int, int]:
     return form, known, 1 if cue else 0
 
 
+def _touching(spans: Iterable[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test whether a span overlaps any of ``spans``, in logarithmic time."""
+    ordered = sorted(spans)
+    starts = [start for start, _ in ordered]
+    reach = list(accumulate((end for _, end in ordered), max))
+
+    def touches(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    return touches
+
+
 def candidates(text: str, strict: list[tuple[str, int, int]]) -> tuple[list[Candidate], list[Candidate]]:
     """The strict spans and the further ones that touch none of them, with votes."""
     sure = [Candidate(*s, _votes(s[0], text, s[1], s[2])) for s in strict]
-    taken = sorted((s[1], s[2]) for s in strict)
+    taken = [(s[1], s[2]) for s in strict]
     more = []
     for kind, pattern in LOOSE.items():
+        touches = _touching(taken)
         for m in pattern.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, b in taken):
+            if not touches(*m.span()):
                 more.append(Candidate(kind, *m.span(), _votes(kind, text, *m.span())))
                 taken.append(m.span())
     return sure, more
