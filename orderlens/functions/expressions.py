@@ -70,6 +70,19 @@ def rate_pct(returned: ColumnLike, count: ColumnLike) -> Column:
     return F.when(n > 0, tenths.cast("double") / F.lit(10.0))
 
 
+def share_pct(part: ColumnLike, whole: ColumnLike) -> Column:
+    """round(100 x part / whole, 1) of amounts with up to 4 decimals, half-up.
+
+    Exact like ``rate_pct``, and away from zero for negative shares. NULL when
+    ``whole`` is 0 or NULL.
+    """
+    units = lambda c: F.abs(_col(c) * F.lit(10000)).cast("decimal(38,0)")
+    total = F.nullif(units(whole), F.lit(0).cast("decimal(38,0)"))
+    tenths = F.call_function("div", F.lit(2000) * units(part) + total, F.lit(2) * total)
+    sign = F.signum(_col(part).cast("double")) * F.signum(_col(whole).cast("double"))
+    return F.when(tenths == 0, F.lit(0.0)).otherwise(sign * tenths.cast("double") / F.lit(10.0))
+
+
 def year_month(date: ColumnLike = "order_date") -> Column:
     """The calendar month of a date as ``yyyy-MM`` text."""
     return F.date_format(_col(date), "yyyy-MM")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import (
     cleaning,
+    cohorts,
     correlation,
     joins,
     outliers,
@@ -344,6 +345,24 @@ def revenue_trend_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     return trends.revenue_trend_series(_enriched(spark, folder))
 
 
+def late_revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How each order month's revenue grew as late orders arrived."""
+    orders, _, products = _shop(spark, folder)
+    return cohorts.late_revenue_restatement(cleaning.dedupe_orders(orders), products)
+
+
+def acquisition_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Later orders and spend of each month's new buyers, per acquisition source."""
+    orders, customers, products = _shop(spark, folder)
+    return cohorts.acquisition_cohort_retention(cleaning.dedupe_orders(orders), customers, products)
+
+
+def product_return_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Return rate and revenue after returns of every product."""
+    orders, _, products = _shop(spark, folder)
+    return cohorts.product_return_losses(cleaning.dedupe_orders(orders), products)
+
+
 # Return rates -------------------------------------------------------------------------
 
 

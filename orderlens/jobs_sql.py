@@ -570,3 +570,61 @@ FROM (SELECT {_METHOD} AS payment_method, count(returned) AS order_count,
              CAST(sum(returned) AS BIGINT) AS returned_orders
       FROM shop_orders WHERE {_METHOD} IS NOT NULL GROUP BY 1)
 """
+
+_KEPT_VALUES = f"""WITH {_GROUPS},
+valued AS (
+  SELECT k.*, coalesce({_VALUE}, 0) AS v FROM kept k LEFT JOIN catalog c USING (product_id)
+)"""
+
+LATE_REVENUE_RESTATEMENT_SQL = f"""{_KEPT_VALUES},
+loads AS (
+  SELECT strftime(order_date, '%Y-%m') AS order_month, strftime(loaded_at, '%Y-%m') AS load_month,
+         count(*) AS new_orders, sum(v) AS new
+  FROM valued GROUP BY ALL
+),
+running AS (
+  SELECT *, sum(new) OVER (PARTITION BY order_month ORDER BY load_month) AS to_date,
+         sum(new) OVER (PARTITION BY order_month) AS final
+  FROM loads
+)
+SELECT order_month, load_month, new_orders, {_money('new')} AS new_revenue,
+       {_money('to_date')} AS revenue_to_date,
+       {_rate('CAST(to_date * 10000 AS HUGEINT)', 'CAST(final * 10000 AS HUGEINT)')} AS final_share_pct
+FROM running
+"""
+
+ACQUISITION_COHORT_RETENTION_SQL = f"""{_KEPT_VALUES},
+firsts AS (
+  SELECT customer_id, date_trunc('month', min(order_date)) AS cohort FROM valued
+  WHERE customer_id IS NOT NULL GROUP BY customer_id
+),
+sourced AS (
+  SELECT f.*, upper(regexp_replace(s.acquisition_source, {_TRIM}, '', 'g')) AS source
+  FROM firsts f LEFT JOIN {_DISTINCT_SHOPPERS} s USING (customer_id)
+),
+sizes AS (
+  SELECT source, cohort, count(*) AS cohort_customers FROM sourced GROUP BY source, cohort
+),
+active AS (
+  SELECT source, cohort, datediff('month', cohort, order_date) AS months_since,
+         count(DISTINCT customer_id) AS active_customers, sum(v) AS s
+  FROM valued JOIN sourced USING (customer_id) GROUP BY ALL
+)
+SELECT a.source, strftime(a.cohort, '%Y-%m') AS cohort_month, months_since, cohort_customers,
+       active_customers, {_rate('active_customers', 'cohort_customers')} AS retention_pct,
+       {_money('s')} AS revenue
+FROM active a JOIN sizes z ON a.source IS NOT DISTINCT FROM z.source AND a.cohort = z.cohort
+"""
+
+PRODUCT_RETURN_LOSSES_SQL = f"""{_KEPT_VALUES},
+sold AS (
+  SELECT product_id, count(*) AS n, count(*) FILTER (returned = 1) AS back, count(returned) AS known,
+         sum(v) AS gross, coalesce(sum(v) FILTER (returned = 1), 0) AS lost
+  FROM valued GROUP BY product_id
+)
+SELECT product_id, category, coalesce(n, 0) AS order_count, coalesce(back, 0) AS returned_orders,
+       {_rate('back', 'known')} AS return_rate_pct, {_money('coalesce(gross, 0)')} AS gross_revenue,
+       {_money('coalesce(lost, 0)')} AS returned_revenue,
+       {_money('coalesce(gross - lost, 0)')} AS net_revenue
+FROM catalog LEFT JOIN sold USING (product_id)
+"""
