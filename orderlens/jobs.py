@@ -15,6 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.expressions import order_value
 from orderlens.operators import (
     cleaning,
     cohorts,
@@ -39,9 +40,10 @@ def _shop(spark: SparkSession, folder: str):
     return t.orders, t.customers, t.products
 
 
-def _stored_kept(orders: DataFrame) -> DataFrame:
-    """The deduplicated orders, computed once and stored for the job's later steps."""
-    return materialize(cleaning.dedupe_orders(orders), name="kept-orders")
+def _stored_kept(orders: DataFrame, *columns: str) -> DataFrame:
+    """The deduplicated orders (all columns, or those named), computed once and
+    stored for the job's later steps."""
+    return materialize(cleaning.dedupe_orders(orders).select(*(columns or ("*",))), name="kept-orders")
 
 
 def _stored_groups(orders: DataFrame) -> DataFrame:
@@ -210,7 +212,7 @@ def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
 def null_counts_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """Missing discount and rating counts as landed, deduped and imputed."""
     orders, _, _ = _shop(spark, folder)
-    return cleaning.null_counts_by_stage(orders, _stored_kept(orders))
+    return cleaning.null_counts_by_stage(orders, _stored_kept(orders, "discount_pct", "rating"))
 
 
 def payment_method_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,27 +313,39 @@ def approx_quantity_fences(spark: SparkSession, folder: str) -> DataFrame:
 def approx_order_value_fences(spark: SparkSession, folder: str) -> DataFrame:
     """Order value fences from approximate percentiles, and the orders beyond."""
     orders, _, products = _shop(spark, folder)
-    return outliers.approx_value_fences(cleaning.impute_orders(_stored_kept(orders)), products)
+    return outliers.approx_value_fences(_stored_kept(orders, "product_id", "quantity", "discount_pct"), products)
 
 
 def outlier_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders with a quantity outside the IQR fences."""
-    return outliers.outlier_orders(_enriched(spark, folder))
+    orders, _, products = _shop(spark, folder)
+    kept = _stored_kept(orders, "order_id", "order_date", "product_id", "quantity", "discount_pct")
+    flagged = outliers.flag_outliers(kept, outliers.iqr_fences(kept), "quantity")
+    return outliers.outlier_orders(
+        flagged.join(products.select("product_id", "price"), "product_id", "left")
+        .withColumn("order_value", order_value()))
+
+
+def _monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per month with and without outliers, from stored counts of like orders."""
+    orders, _, products = _shop(spark, folder)
+    counts = materialize(trends.order_counts(cleaning.dedupe_orders(orders)), name="order-counts")
+    return trends.monthly_series(trends.valued_counts(counts, products), count="orders")
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Clean revenue per month, outliers included."""
-    return trends.monthly_revenue(_enriched(spark, folder))
+    return trends.monthly_revenue(_monthly(spark, folder))
 
 
 def monthly_revenue_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Clean revenue per month without outliers."""
-    return trends.monthly_revenue_corrected(_enriched(spark, folder))
+    return trends.monthly_revenue_corrected(_monthly(spark, folder))
 
 
 def peak_months(spark: SparkSession, folder: str) -> DataFrame:
     """Apparent and true revenue peak months."""
-    return trends.peak_months(trends.monthly_series(_enriched(spark, folder)))
+    return trends.peak_months(_monthly(spark, folder))
 
 
 def peak_months_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,7 +356,7 @@ def peak_months_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_trend_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     """Corrected monthly revenue with the peak month marked."""
-    return trends.revenue_trend_series(_enriched(spark, folder))
+    return trends.revenue_trend_series(_monthly(spark, folder))
 
 
 def late_revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,7 +462,7 @@ def return_rate_chart_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def _clean_imputed(spark: SparkSession, folder: str) -> DataFrame:
     orders, _, _ = _shop(spark, folder)
-    return cleaning.impute_orders(_stored_kept(orders))
+    return cleaning.impute_orders(_stored_kept(orders, *correlation.MEASURES))
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:

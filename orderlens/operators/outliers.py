@@ -26,9 +26,14 @@ def _fences(q1, q3, k: float) -> list:
             (q1 - F.lit(k) * iqr).alias("lower"), (q3 + F.lit(k) * iqr).alias("upper")]
 
 
-def iqr_fences(df: DataFrame, col: str = "quantity", k: float = DEFAULT_K) -> DataFrame:
-    """One row: interpolated q1, q3, iqr and fences q1 - k iqr, q3 + k iqr."""
-    qs = df.agg(F.percentile(F.col(col).cast("double"), [0.25, 0.75]).alias("qs"))
+def iqr_fences(df: DataFrame, col: str = "quantity", k: float = DEFAULT_K,
+               count: str | None = None) -> DataFrame:
+    """One row: interpolated q1, q3, iqr and fences q1 - k iqr, q3 + k iqr.
+
+    ``count`` may name a column with how many orders each row stands for.
+    """
+    frequency = F.lit(1) if count is None else F.col(count)
+    qs = df.agg(F.percentile(F.col(col).cast("double"), [0.25, 0.75], frequency).alias("qs"))
     q1, q3 = F.col("qs")[0], F.col("qs")[1]
     return qs.select(*_fences(q1, q3, k))
 
