@@ -5,6 +5,10 @@ its words, the share of them inside links, the same figures of the blocks
 before and after it, and the containers around it. A decision tree trained on
 a small table of labelled blocks picks those that belong to the article.
 
+Containers such as forms and sidebars are marked as standing beside the
+article. One that wraps the page's article, or a form with most of the page's
+words, is a wrapper, and its mark does not count.
+
 Character references are decoded, and white space inside a block becomes one
 space. Null pages count as empty and have an empty text. Broken markup, such
 as missing end tags or pages that break off, is read as far as it goes.
@@ -40,20 +44,63 @@ ASIDE = frozenset("nav header footer aside form menu dialog fieldset button sele
 ASIDE_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|"
     r"footer|header|menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|repl(?:y|ies)|"
-    r"share|sharing|sidebar|social|sponsor\w*|subscribe|tags|toolbar|widget)(?![a-z])", re.I)
+    r"share|sharing|sidebar|social|sponsor\w*|subscribe|tags|toolbar|widget)"
+    r"(?![a-z]|[-_]+(?:layout|open|closed|enabled|disabled)(?![a-z]))", re.I)
+# What a name says about the layout around such a part, as in "has-sidebar".
+MODIFIERS = re.compile(r"(?<![a-z])(?:has|have|no|not|with|without|hide|show)[-_]+\S*", re.I)
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 FEATURES = ("words", "link_density", "words_before", "link_density_before",
             "words_after", "link_density_after", "in_article", "in_aside")
 
 
+def _beside_article(tags: list[str], parents: list[int], marked: list[bool], own: list[int]) -> list[bool]:
+    """Whether each container of a page stands beside its article, by the marks at and above it.
+
+    Marks of containers that turn out to wrap the page are cleared. ``own``
+    has the words directly in each container; the first container is the page.
+    """
+    words = own.copy()
+    for at in range(len(tags) - 1, 0, -1):
+        words[parents[at]] += words[at]
+
+    def clear(at: int) -> None:
+        while at:
+            marked[at] = False
+            at = parents[at]
+
+    def inherited() -> list[bool]:
+        aside = marked.copy()
+        for at in range(1, len(tags)):
+            aside[at] = aside[at] or aside[parents[at]]
+        return aside
+
+    nested = [False] * len(tags)  # in an article element
+    for at in range(1, len(tags)):
+        nested[at] = nested[parents[at]] or tags[parents[at]] == "article"
+        if tags[at] == "form" and 2 * words[at] > words[0]:
+            marked[at] = False
+        if tags[at] == "main" and not nested[at]:
+            clear(at)
+    aside = inherited()
+    # An article with more words than all that is outside marked containers is what the page is about.
+    largest = max((at for at in range(1, len(tags)) if tags[at] == "article" and not nested[at]),
+                  key=words.__getitem__, default=0)
+    if aside[largest] and words[largest] > sum(n for n, beside in zip(own, aside) if not beside):
+        clear(largest)
+        aside = inherited()
+    return aside
+
+
 def blocks(html: str | None) -> list[tuple[str, float, int, int]]:
     """(text, link density, in an article, in a container beside it) of each block."""
-    found: list[tuple[str, float, int, int]] = []
+    found: list[tuple[str, float, int]] = []  # text, link density, container
     parts: list[str] = []
     linked = 0
     in_link = False
-    open_tags: list[tuple[str, int, int]] = []  # name, in article, aside; both count what is around
+    # Containers in the order in which they open; the first is the page itself.
+    tags, parents, marked, own, in_article = [""], [0], [False], [0], [0]
+    open_tags = [0]
 
     def add(text: str) -> None:
         nonlocal linked
@@ -68,8 +115,8 @@ def blocks(html: str | None) -> list[tuple[str, float, int, int]]:
         words = "".join(parts).split()
         parts.clear()
         if words:
-            around = open_tags[-1] if open_tags else ("", 0, 0)
-            found.append((" ".join(words), min(1.0, linked / len(words)), around[1], around[2]))
+            found.append((" ".join(words), min(1.0, linked / len(words)), open_tags[-1]))
+            own[open_tags[-1]] += len(words)
         linked = 0
 
     last = 0
@@ -86,17 +133,21 @@ def blocks(html: str | None) -> list[tuple[str, float, int, int]]:
         if tag not in CONTAINERS:
             continue
         if token[2]:
-            names = [name for name, _, _ in open_tags]
+            names = [tags[at] for at in open_tags]
             if tag in names:
                 del open_tags[len(names) - 1 - names[::-1].index(tag):]
             continue
-        _, article, aside = open_tags[-1] if open_tags else ("", 0, 0)
-        named = " ".join(a or b or c for a, b, c in NAMING.findall(token[4]))
-        open_tags.append((tag, int(article or tag in ARTICLE),
-                          int(aside or tag in ASIDE or bool(ASIDE_NAMES.search(named)))))
+        named = MODIFIERS.sub(" ", " ".join(a or b or c for a, b, c in NAMING.findall(token[4])))
+        tags.append(tag)
+        parents.append(open_tags[-1])
+        marked.append(tag in ASIDE or bool(ASIDE_NAMES.search(named)))
+        own.append(0)
+        in_article.append(int(in_article[open_tags[-1]] or tag in ARTICLE))
+        open_tags.append(len(tags) - 1)
     add(page[last:])
     close_block()
-    return found
+    aside = _beside_article(tags, parents, marked, own)
+    return [(text, density, in_article[at], int(aside[at])) for text, density, at in found]
 
 
 def describe(page: list[tuple[str, float, int, int]]) -> list[list[float]]:
