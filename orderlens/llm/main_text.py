@@ -29,9 +29,11 @@ from pyspark.sql import functions as F
 from orderlens.llm.labelled_pages import LABELLED_PAGES
 
 # Elements whose content is never text; one without an end tag lasts to the end of the page.
-RAW = "script|style|noscript|template|svg|iframe|textarea|head"
+# A head needs no end tag, and its only text is in elements named here.
+RAW = "script|style|noscript|template|svg|iframe|textarea|title"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"'/]++|\"[^\"]*\"|'[^']*'|/(?!>))*+/>"
+    rf"|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>",
     re.S | re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp "
