@@ -2,7 +2,9 @@
 
 A page is cut into blocks at its block-level tags. Each block is described by
 its words, the share of them inside links, the same figures of the blocks
-before and after it, and the containers around it. A decision tree trained on
+before and after it, whether the article has text on either side of it, and the
+containers around it. On pages without an article element, the innermost
+container with all longer running text takes its place. A decision tree trained on
 a small table of labelled blocks picks those that belong to the article.
 
 Containers such as forms and sidebars are marked as standing beside the
@@ -19,6 +21,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
@@ -41,6 +44,9 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd lab
 CONTAINERS = frozenset("article main section div nav header footer aside form ul ol dl table menu "
                        "figure blockquote details dialog fieldset button select".split())
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Containers that are part of the text around them.
+WITHIN_TEXT = frozenset("ul ol dl table figure blockquote details".split())
 ASIDE = frozenset("nav header footer aside form menu dialog fieldset button select".split())
 # Words in class, id and role attributes that name what is not part of an article.
 ASIDE_NAMES = re.compile(
@@ -51,9 +57,13 @@ ASIDE_NAMES = re.compile(
 # What a name says about the layout around such a part, as in "has-sidebar".
 MODIFIERS = re.compile(r"(?<![a-z])(?:has|have|no|not|with|without|hide|show)[-_]+\S*", re.I)
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Running text has no larger share of its words inside links.
+MOST_LINKED = 0.3
 
 FEATURES = ("words", "link_density", "words_before", "link_density_before",
-            "words_after", "link_density_after", "in_article", "in_aside")
+            "words_after", "link_density_after", "in_article", "in_aside",
+            "prose_before", "prose_after", "heading")
+Block = tuple[str, float, int, int, int]
 
 
 def _beside_article(tags: list[str], parents: list[int], marked: list[bool], own: list[int]) -> list[bool]:
@@ -94,12 +104,51 @@ def _beside_article(tags: list[str], parents: list[int], marked: list[bool], own
     return aside
 
 
-def blocks(html: str | None) -> list[tuple[str, float, int, int]]:
-    """(text, link density, in an article, in a container beside it) of each block."""
-    found: list[tuple[str, float, int]] = []  # text, link density, container
+def _text_container(tags: list[str], parents: list[int], in_article: list[int], aside: list[bool],
+                    found: list[tuple[str, float, int, int]]) -> list[bool]:
+    """Whether each container is in the innermost one with all longer running text.
+
+    None is if articles have half of that text or more.
+    """
+    held, running, other = [0] * len(tags), [0] * len(tags), [0] * len(tags)
+    for text, density, at, _ in found:
+        held[at] += 1
+        if density <= MOST_LINKED and not aside[at]:
+            running[at] += text.count(" ") + 1
+        else:
+            other[at] += 1
+    if 2 * sum(n for n, article in zip(running, in_article) if article) >= max(1, sum(running)):
+        return [False] * len(tags)
+    # No block as long as the average one is left outside.
+    average = sum(running) / max(1, len(found) - sum(other))
+    long = [0] * len(tags)
+    for text, density, at, _ in found:
+        long[at] += density <= MOST_LINKED and not aside[at] and text.count(" ") + 1 >= average
+    for at in range(len(tags) - 1, 0, -1):
+        held[parents[at]] += held[at]
+        long[parents[at]] += long[at]
+        other[parents[at]] += other[at]
+    # Containers of a single block, lists and the like are part of the text around them.
+    inner = max((at for at in range(1, len(tags)) if long[at] == long[0]
+                 and held[at] > 1 and tags[at] not in WITHIN_TEXT), default=0)
+    while inner and other[parents[inner]] == other[inner]:
+        inner = parents[inner]  # it adds nothing but running text, such as a heading
+    inside = [inner == 0]
+    for at in range(1, len(tags)):
+        inside.append(at == inner or inside[parents[at]])
+    return inside
+
+
+def blocks(html: str | None) -> list[Block]:
+    """(text, link density, in an article, in a container beside it, a heading) of each block.
+
+    The third is 2 in an article element and 1 in the container that takes its place.
+    """
+    found: list[tuple[str, float, int, int]] = []  # text, link density, container, heading
     parts: list[str] = []
     linked = 0
     in_link = False
+    heading = 0
     # Containers in the order in which they open; the first is the page itself.
     tags, parents, marked, own, in_article = [""], [0], [False], [0], [0]
     open_tags = [0]
@@ -117,7 +166,7 @@ def blocks(html: str | None) -> list[tuple[str, float, int, int]]:
         words = "".join(parts).split()
         parts.clear()
         if words:
-            found.append((" ".join(words), min(1.0, linked / len(words)), open_tags[-1]))
+            found.append((" ".join(words), min(1.0, linked / len(words)), open_tags[-1], heading))
             own[open_tags[-1]] += len(words)
         linked = 0
 
@@ -132,6 +181,7 @@ def blocks(html: str | None) -> list[tuple[str, float, int, int]]:
         if not tag or tag in INLINE:
             continue
         close_block()
+        heading = int(not token[2] and tag in HEADINGS)
         if tag not in CONTAINERS:
             continue
         if token[2]:
@@ -149,15 +199,22 @@ def blocks(html: str | None) -> list[tuple[str, float, int, int]]:
     add(page[last:])
     close_block()
     aside = _beside_article(tags, parents, marked, own)
-    return [(text, density, in_article[at], int(aside[at])) for text, density, at in found]
+    in_text = _text_container(tags, parents, in_article, aside, found)
+    return [(text, density, 2 * in_article[at] or int(in_text[at]), int(aside[at]), heading)
+            for text, density, at, heading in found]
 
 
-def describe(page: list[tuple[str, float, int, int]]) -> list[list[float]]:
+def describe(page: list[Block]) -> list[list[float]]:
     """The features of each block of a page, in the order of ``FEATURES``."""
-    own = [(float(text.count(" ") + 1), density) for text, density, _, _ in page]
+    own = [(float(block[0].count(" ") + 1), block[1]) for block in page]
     padded = [(0.0, 0.0), *own, (0.0, 0.0)]
-    return [[*padded[i + 1], *padded[i], *padded[i + 2], float(article), float(aside)]
-            for i, (_, _, article, aside) in enumerate(page)]
+    prose = [density <= MOST_LINKED and block[2] > 0 and not block[3] for (_, density), block in zip(own, page)]
+    before = list(accumulate(prose, max, initial=False))
+    after = list(accumulate(reversed(prose), max, initial=False))[::-1]
+    # An article element shows its own ends, so links first or last in it belong to it too.
+    return [[*padded[i + 1], *padded[i], *padded[i + 2], float(article > 0), float(aside),
+             float(before[i] or article == 2), float(after[i + 1] or article == 2), float(heading)]
+            for i, (_, _, article, aside, heading) in enumerate(page)]
 
 
 def train(spark: SparkSession) -> DecisionTreeClassificationModel:
@@ -167,7 +224,7 @@ def train(spark: SparkSession) -> DecisionTreeClassificationModel:
         page = blocks(html)
         rows += [(features, float(block[0] in main)) for block, features in zip(page, describe(page))]
     table = spark.createDataFrame(rows, "features array<double>, label double")
-    return DecisionTreeClassifier(maxDepth=5, seed=7).fit(
+    return DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=3, seed=7).fit(
         table.select(array_to_vector("features").alias("features"), "label").coalesce(1))
 
 
