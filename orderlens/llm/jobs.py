@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (byte_bpe, main_text, packing, personal_data, quality_classifier,
-                           quality_rules, secret_scan, shard_shuffle, simhash, vector_search)
+                           quality_rules, secret_scan, sentence_pieces, shard_shuffle, simhash, vector_search)
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,6 +104,18 @@ def token_ids(spark: SparkSession, folder: str, vocabulary: str | None = None) -
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def piece_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again, as digests.
+
+    ``model`` is the path of a sentencepiece model file; by default the one in
+    the folder that the environment variable TOKENIZER_DIR names.
+    """
+    pieces = sentence_pieces.read_model(spark, model or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    coded = sentence_pieces.decode(sentence_pieces.encode(_table(spark, folder, "documents"), pieces), pieces)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        _sha256(F.array_join("ids", ",")).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets per document: counts of the strict spans, their digest, and all spans."""
     found = secret_scan.find_secrets(_table(spark, folder, "documents"))
