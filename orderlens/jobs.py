@@ -25,14 +25,16 @@ from orderlens.operators import (
     quality,
     rates,
     reports,
+    stratified,
     trends,
 )
 from orderlens.operators.risk_model import return_risk_scores
 from orderlens.plans import findings as findings_plan
-from orderlens.plans import narrative
+from orderlens.plans import invented_figures, narrative
 from orderlens.session import checkpoint_root, materialize, new_run_dir
-from orderlens.sources import csv_lines, stores, warehouse
-from orderlens.sources.tables import load_shop, read_table
+from orderlens.sources import csv_lines, csv_types, order_load, stores, warehouse
+from orderlens.sources.tables import (CUSTOMERS_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA, conform, load_shop,
+                                      read_saved_csv, read_table, save_as_csv)
 
 
 def _shop(spark: SparkSession, folder: str):
@@ -63,20 +65,23 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 # Loading and the typed store -------------------------------------------------
 
 
+def _store_of(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Database and location of a folder's store: loading the folder again meets the same tables."""
+    database = f"{name}_{hashlib.md5(folder.rstrip('/').encode()).hexdigest()[:12]}"
+    return database, f"{checkpoint_root(spark)}/{database}"
+
+
 def warehouse_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh of the typed store tables from the landed rows; their shapes."""
     orders, customers, products = _shop(spark, folder)
-    # One store per source folder: loading the folder again refreshes the same tables.
-    database = "shop_store_" + hashlib.md5(folder.rstrip("/").encode()).hexdigest()[:12]
-    location = f"{checkpoint_root(spark)}/{database}"
-    return warehouse.reload_warehouse(spark, database, location, orders, customers, products)
+    return warehouse.reload_warehouse(spark, *_store_of(spark, folder, "shop_store"), orders, customers, products)
 
 
 def order_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed orders from landing CSV lines; bad lines go to a quarantine table."""
     lines = read_table(spark, folder, "order_csv_lines")
-    run = new_run_dir(spark, "csv-ingest")
-    return csv_lines.store_landing_lines(lines, f"{run}/landed")
+    judged = csv_lines.store_landing_lines(lines, f"{new_run_dir(spark, 'csv-ingest')}/landed")
+    return judged.filter("kind = 'orders'").select("file_name", "line_no", *csv_lines.ORDER_CSV_COLUMNS)
 
 
 def order_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +89,36 @@ def order_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return csv_lines.reject_order_lines(read_table(spark, folder, "order_csv_lines"))
 
 
+def landed_order_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing lines loaded into the stored orders table; every line with its outcome.
+
+    The table starts as the landed orders. Loaded lines are added to it once,
+    however often the job runs; the others are stored with their raw line and outcome.
+    """
+    orders, customers, products = _shop(spark, folder)
+    database, location = _store_of(spark, folder, "order_load")
+    table = f"`{database}`.`orders`"
+    warehouse.define_tables(spark, database, location)
+    if spark.table(table).isEmpty():
+        warehouse.reload_table(spark, orders, table)
+    lines = order_load.admit_order_lines(read_table(spark, folder, "order_csv_lines"), orders, customers, products)
+    loaded = F.col("outcome") == "loaded"
+    order_load.append_new_orders(lines.filter(loaded), table)
+    lines.filter(~loaded).write.parquet(f"{new_run_dir(spark, 'order-load')}/quarantine")
+    return lines.select("file_name", "line_no", "order_id", "outcome", "repeats_order_id")
+
+
+def landing_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Inferred column types of the landing files, which are then stored as one table of these types."""
+    lines = read_table(spark, folder, "order_csv_lines")
+    types = materialize(csv_types.column_types(lines), name="column-types")
+    # One row per column name; a column without any value is kept as text.
+    overall = {r["column_name"]: r["set_type"] or "string"
+               for r in types.select("column_name", "set_type").distinct().collect()}
+    csv_types.typed_lines(lines, overall).write.parquet(f"{new_run_dir(spark, 'typed-lines')}/orders")
+    return types
+
+
 def loyalty_tier_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with loyalty_tier recomputed, stored again at a new location."""
     customers = read_table(spark, folder, "shoppers")
@@ -452,6 +487,14 @@ def cod_hypothesis_by_segment(spark: SparkSession, folder: str) -> DataFrame:
         _kept_with(spark, folder, ("city_tier",), ("category",)))
 
 
+def cod_return_adjusted_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """Odds of a return for cash on delivery against each other method, among otherwise like orders."""
+    orders, customers, products = _shop(spark, folder)
+    clean = cleaning.dedupe_orders(orders).withColumn("discount_pct", F.coalesce("discount_pct", F.lit(0)))
+    counts = materialize(stratified.return_counts(clean, customers, products), name="return-counts")
+    return stratified.adjusted_return_odds(counts)
+
+
 def return_rate_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     """Return rates by method, ranked and labelled for the bar chart."""
     return rates.return_rate_series(rates.return_rates(_clean(spark, folder), ["payment_method"]))
@@ -490,7 +533,23 @@ def return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The shop's findings record, from a stored clean table; stores the JSON too."""
-    orders, customers, products = _shop(spark, folder)
+    return _shop_findings(*_shop(spark, folder))
+
+
+def findings_from_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The findings record of the orders in the landing files, with customers and products from CSV files too."""
+    _, customers, products = _shop(spark, folder)
+    run = new_run_dir(spark, "csv-findings")
+    save_as_csv(customers, f"{run}/customers")
+    save_as_csv(products, f"{run}/products")
+    lines = read_table(spark, folder, "order_csv_lines")
+    orders = materialize(conform(csv_lines.ingest_order_lines(lines), ORDERS_SCHEMA), name="csv-orders")
+    return _shop_findings(orders, read_saved_csv(spark, f"{run}/customers", CUSTOMERS_SCHEMA),
+                          read_saved_csv(spark, f"{run}/products", PRODUCTS_SCHEMA))
+
+
+def _shop_findings(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    spark = orders.sparkSession
     run = new_run_dir(spark, "order-findings")
     groups = _stored_groups(orders)
     kept = cleaning.kept_from_groups(groups)
@@ -595,6 +654,16 @@ def narrative_check_only(spark: SparkSession, folder: str) -> DataFrame:
     return narrative.check_replies(_scoped(spark, folder), replies)
 
 
+def reply_invented_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers in the model's replies that their group's findings don't hold, customers included."""
+    orders, customers, products = _shop(spark, folder)
+    kept = _stored_kept(orders)
+    scoped = findings_plan.scoped_findings(orders, products, customers, kept, _store)
+    by_customer = findings_plan.build_findings(orders, products, customers, "customer_id", kept, _store)
+    found = scoped.unionByName(invented_figures.with_scope(by_customer, "customer", "customer_id"))
+    return invented_figures.invented_figures(found, read_table(spark, folder, "model_replies"))
+
+
 def _store_scoped_findings(spark: SparkSession, folder: str, run: str) -> DataFrame:
     stores.write_findings(_scoped(spark, folder), f"{run}/findings")
     return stores.read_findings(spark, f"{run}/findings", narrative.SCOPE_KEYS)

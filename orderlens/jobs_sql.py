@@ -628,3 +628,31 @@ SELECT product_id, category, coalesce(n, 0) AS order_count, coalesce(back, 0) AS
        {_money('coalesce(gross - lost, 0)')} AS net_revenue
 FROM catalog LEFT JOIN sold USING (product_id)
 """
+
+COD_RETURN_ADJUSTED_ODDS_SQL = f"""
+WITH {_IMPUTED.lstrip()},
+strata AS (
+  SELECT s.city_tier, c.category, i.discount_pct, strftime(i.order_date, '%Y-%m') AS month, i.payment_method,
+         CAST(sum(i.returned) AS DOUBLE) AS returned, CAST(sum(1 - i.returned) AS DOUBLE) AS kept
+  FROM imputed i JOIN catalog c USING (product_id) JOIN {_DISTINCT_SHOPPERS} s USING (customer_id)
+  WHERE i.payment_method IS NOT NULL AND i.returned IS NOT NULL AND s.city_tier IS NOT NULL AND c.category IS NOT NULL
+  GROUP BY ALL
+),
+pairs AS (
+  SELECT m.payment_method, f.returned AS a, f.kept AS b, m.returned AS c, m.kept AS d,
+         f.returned + f.kept + m.returned + m.kept AS n
+  FROM strata m JOIN strata f USING (city_tier, category, discount_pct, month)
+  WHERE f.payment_method = 'COD' AND m.payment_method <> 'COD'
+),
+sums AS (
+  SELECT payment_method, count(*) AS strata, CAST(sum(n) AS BIGINT) AS orders,
+         sum(a) * sum(d) / nullif(sum(b) * sum(c), 0) AS crude_odds_ratio,
+         sum(a * d / n) / nullif(sum(b * c / n), 0) AS adjusted_odds_ratio,
+         pow(sum(a - (a + b) * (a + c) / n), 2)
+           / nullif(sum((a + b) * (c + d) * (a + c) * (b + d) / (n * n * (n - 1))), 0) AS chi_square
+  FROM pairs GROUP BY payment_method
+)
+SELECT *, CASE WHEN adjusted_odds_ratio IS NULL OR chi_square IS NULL THEN NULL
+               WHEN adjusted_odds_ratio > 1 AND chi_square > 3.841 THEN 'Confirmed' ELSE 'Rejected' END AS verdict
+FROM sums
+"""

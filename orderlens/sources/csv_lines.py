@@ -11,10 +11,11 @@ quarantined with a reason instead of silently turning into NULLs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import OUTER_WHITESPACE
+from orderlens.functions.expressions import OUTER_WHITESPACE, WHITESPACE_CLASS
+from orderlens.session import materialize
 
 # The nine order columns a landing file carries, in the source's order.
 ORDER_CSV_COLUMNS = [
@@ -25,22 +26,24 @@ INTEGER_COLUMNS = ["quantity", "discount_pct", "rating", "returned"]
 DATE_COLUMNS = ["order_date"]
 NULL_TOKENS = ["NULL"]
 
-# Split on commas outside double quotes (an even number of quotes follows).
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: quoted with doubled quotes inside, or up to the next comma.
+# Nothing is tried twice (possessive), so a line takes time in proportion to its length.
+_FIELD = ',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+_NOT_BLANK = "[^" + WHITESPACE_CLASS[1:]
 _INTEGER = "^[+-]?[0-9]+$"
 _DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, 1 << 30), '"$', "")
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _split(text: Column) -> Column:
     """Raw CSV fields of a line; the quote-aware split runs only on lines with quotes."""
     return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)) \
-        .otherwise(F.split(text, _FIELD_SPLIT, -1))
+        .otherwise(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1)))
 
 
 def _value(raw: Column) -> Column:
@@ -63,7 +66,7 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     matches the header), header_width, the position of each order column,
     and the nine order columns as text (``_raw_<name>``).
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     cleaned = lines.select("file_name", "line_no", "line", text.alias("text"))
     header = F.transform(_split(F.col("text")),
                          lambda h: F.regexp_replace(_unquote(h), OUTER_WHITESPACE, ""))
@@ -74,7 +77,7 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
                          for c in ORDER_CSV_COLUMNS]))
     data = cleaned.filter(F.col("line_no") > 1).join(headers, "file_name", "left")
     fields = data.select("*", _split(F.col("text")).alias("_fields"))
-    blank = F.regexp_replace(F.col("text"), OUTER_WHITESPACE, "") == F.lit("")
+    blank = ~F.col("text").rlike(_NOT_BLANK)
     values = [F.when(F.col(_pos(c)) > 0, _value(F.try_element_at(F.col("_fields"), F.col(_pos(c)))))
               .alias(f"_raw_{c}") for c in ORDER_CSV_COLUMNS]
     return fields.select(
@@ -83,6 +86,22 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
         *[_pos(c) for c in ORDER_CSV_COLUMNS], *values)
 
 
+def split_landing_lines(lines: DataFrame) -> DataFrame:
+    """Header and data lines as fields: file_name, line_no, ``names`` (of the file's header) and ``values``.
+
+    The header line has NULL for every value. Blank lines and lines with another
+    number of fields than their header are left out.
+    """
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    split = lines.filter((F.col("line_no") == 1) | text.rlike(_NOT_BLANK)).select("file_name", "line_no", _split(text).alias("fields"))
+    names = F.transform("fields", lambda h: F.regexp_replace(_unquote(h), OUTER_WHITESPACE, ""))
+    headers = split.filter("line_no = 1").select("file_name", names.alias("names"))
+    values = F.transform("fields", lambda f: F.when(F.col("line_no") > 1, _value(f)))
+    # A generator, so that the filter does not repeat the split.
+    return split.join(headers, "file_name").select("file_name", "line_no", "names", F.inline(F.filter(
+        F.array(F.struct(values.alias("values"))), lambda row: F.size(row["values"]) == F.size("names"))))
+
+
 def _bad_value(name: str) -> Column:
     v = F.col(f"_raw_{name}")
     if name in INTEGER_COLUMNS:
@@ -166,47 +185,67 @@ def reject_order_lines(lines: DataFrame) -> DataFrame:
     return _rows_where(classified, bad, _reject_columns())
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Every line but headers and blanks: file_name, line_no, the nine order columns
+    (NULL for a bad line), ``reason`` and ``bad_column`` (NULL for a good one) and ``line``."""
+    classified = classify_landing_lines(lines)
+    good = F.col("status") == "ok"
+    values = [F.when(good, _typed(c)).alias(c) for c in ORDER_CSV_COLUMNS]
+    return _rows_where(classified, F.col("status") != "blank", [
+        F.col("file_name"), F.col("line_no"), *values, F.when(~good, F.col("status")).alias("reason"),
+        F.col("bad_column"), F.col("line")])
+
+
 def store_landing_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Classify every line once and store typed orders and rejects side by side.
+    """Judge every line once and store orders and rejects side by side, in folders by ``kind``.
 
-    One pass writes both tables: the classified lines are stored
-    partitioned by ``kind`` (``orders`` or ``rejects``; blank lines are
-    dropped). Returns the typed orders, read back.
+    Returns the rows of ``judged_lines`` with their ``kind`` (``orders`` or
+    ``rejects``), read back. Only rejects keep their raw line.
     """
-    classified = classify_landing_lines(lines)
-    good = F.struct(*_good_columns(), *[F.lit(None).cast("string").alias(n)
-                                        for n in ("reason", "bad_column", "line")])
-    bad = F.struct(F.col("file_name"), F.col("line_no"),
-                   *[F.lit(None).cast(t).alias(c) for c, t in _TYPED_TYPES],
-                   F.col("status").alias("reason"), F.col("bad_column"), F.col("line"))
-    kind = (F.when(F.col("status") == "ok", F.lit("orders"))
-            .when(F.col("status") != "blank", F.lit("rejects")))
-    rows = F.filter(F.array(F.struct(kind.alias("kind"),
-                                     F.when(kind == "orders", good).otherwise(bad).alias("r"))),
-                    lambda x: x["kind"].isNotNull())
-    (classified.select(F.inline(rows)).select("kind", "r.*")
-     .write.partitionBy("kind").parquet(path))
-    # With a declared schema a set without a single good line reads as no rows.
-    schema = ", ".join(["file_name string", "line_no int", *[f"{c} {t}" for c, t in _TYPED_TYPES], "kind string"])
-    stored = lines.sparkSession.read.schema(schema).parquet(path)
-    return stored.filter("kind = 'orders'").select("file_name", "line_no", *ORDER_CSV_COLUMNS)
-
-
-_TYPED_TYPES = [(c, "int" if c in INTEGER_COLUMNS else "date" if c in DATE_COLUMNS else "string")
-                for c in ORDER_CSV_COLUMNS]
+    good = F.col("reason").isNull()
+    judged = judged_lines(lines).withColumn("kind", F.when(good, "orders").otherwise("rejects")).withColumn(
+        "line", F.when(~good, F.col("line")))
+    judged.write.partitionBy("kind").parquet(path)
+    # With a declared schema a set without a single line reads as no rows.
+    return lines.sparkSession.read.schema(judged.schema).parquet(path)
+
+
+def landing_receipts(lines: DataFrame, judged: DataFrame) -> DataFrame:
+    """One row per file: how many of its lines became orders, and what they hold.
+
+    ``judged`` is the stored table of the same ``lines``. Columns: file_name,
+    data_lines, good_orders, rejected_lines, first_rejected_line, units,
+    first_order_date, last_order_date.
+    """
+    rejected = F.col("kind") == "rejects"
+    files = lines.filter("line_no = 1").select("file_name")  # a file may hold nothing but its header
+    rows = judged.select("file_name", "kind", "line_no", "quantity", "order_date").unionByName(files, allowMissingColumns=True)
+    return rows.groupBy("file_name").agg(
+        F.count("kind").alias("data_lines"), F.count_if(F.col("kind") == "orders").alias("good_orders"),
+        F.count_if(rejected).alias("rejected_lines"),
+        F.min(F.when(rejected, F.col("line_no"))).cast("bigint").alias("first_rejected_line"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
+        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
 
 
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw landing CSV files as (file_name, line_no, line) rows.
+    """Landing CSV files as (file_name, line_no, line) rows, each file read in many tasks.
 
-    Each file is read whole so that line numbers are exact, then split into
-    lines; suited to landing files of modest size, many of them in parallel.
+    Spark reads a large file in splits that don't know where their lines stand
+    in it. So the lines are stored as read, counted per split, and numbered from
+    the counts of the splits before theirs; there is one count per split, however
+    long the file. Only a newline ends a line. ``file_name`` is the file's path,
+    or the name in ``file_name=...`` if the files lie in such folders.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.split(F.col("value"), "\n").alias("parts"))
-    exploded = files.select("file_name", F.size("parts").alias("n"), F.posexplode("parts"))
-    # A final newline leaves one empty piece after it; that is not a line.
-    trailing = (F.col("pos") == F.col("n") - 1) & (F.col("col") == F.lit(""))
-    return exploded.filter(~trailing).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), F.col("col").alias("line"))
+    reader = spark.read.option("lineSep", "\n")
+    text = reader.text(path)
+    name = F.col("_metadata.file_path")
+    if "file_name" in text.columns:
+        text, name = reader.schema("value string, file_name string").text(path), F.col("file_name")
+    lines = materialize(text.select(
+        name.alias("file_name"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")), name="landing-lines")
+    counts = lines.groupBy("file", "split").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("file", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("start"))
+    return lines.join(starts, ["file", "split"]).select("file_name", (F.col("at") + F.col("start")).alias("line_no"), "line")

@@ -125,6 +125,28 @@ def load_shop(spark: SparkSession, folder: str, file_format: str = "parquet") ->
     return ShopTables(orders=table("shop_orders"), customers=table("shoppers"), products=table("catalog"))
 
 
+# How tables are saved as CSV: fields with commas, quotes or line breaks are quoted, white space is
+# kept, an empty text is written as "" and NULL as nothing.
+_SAVED_CSV = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+              "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
+# A file with quoted line breaks is read by one task, so files are kept small.
+_ROWS_PER_CSV_FILE = 1_000_000
+# What the reader puts in place of nothing before it becomes NULL: a private character, so that "" stays apart.
+_NOTHING = "\ue000"
+
+
+def save_as_csv(df: DataFrame, path: str) -> None:
+    """Write a table as CSV files with a header row, such that ``read_saved_csv`` gives the same rows."""
+    (df.write.options(**_SAVED_CSV, emptyValue='""', nullValue="").option("maxRecordsPerFile", _ROWS_PER_CSV_FILE)
+     .csv(path))
+
+
+def read_saved_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table saved by ``save_as_csv``, its columns bound to ``schema`` by header name."""
+    raw = spark.read.options(**_SAVED_CSV, multiLine="true", emptyValue="", nullValue=_NOTHING, maxCharsPerColumn="-1").csv(path)
+    return conform(raw, schema)
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
              null_values: tuple[str, ...] = ("NULL", "")) -> DataFrame:
     """Read CSV files with a header and quoted fields.

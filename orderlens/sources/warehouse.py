@@ -4,16 +4,20 @@ Tables are Spark SQL tables over Parquet in a database of their own. A
 reload replaces all rows with ``INSERT OVERWRITE`` semantics and binds
 columns by name, so reruns give the same tables. A column backfill writes
 the table again to a new location, since Parquet tables do not update in
-place. The incremental merge upserts batches by ``order_id`` with a keyed
-union and one ``max_by`` per key, so replaying a batch changes nothing.
+place. The order store keeps a folder per order month, so that merging a batch
+rewrites only the months that it touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from orderlens.functions.expressions import year_month
 from orderlens.operators.reports import loyalty_tier
+from orderlens.session import materialize
+from orderlens.sources.tables import conform
 
 # Column definitions of the stored tables, in table order.
 TABLE_DDL = {
@@ -29,16 +33,10 @@ TABLE_DDL = {
 }
 
 
-def define_tables(spark: SparkSession, database: str, location: str, recreate: bool = False) -> None:
-    """Create the database and its three tables if absent.
-
-    ``recreate`` drops the table definitions first, so that changed column
-    definitions take effect; the next reload replaces the stored rows.
-    """
+def define_tables(spark: SparkSession, database: str, location: str) -> None:
+    """Create the database and its three tables if absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for table, ddl in TABLE_DDL.items():
-        if recreate:
-            spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({ddl}) USING parquet "
                   f"LOCATION '{location}/{table}'")
 
@@ -69,6 +67,33 @@ def reload_warehouse(spark: SparkSession, database: str, location: str,
     return shapes
 
 
+def recreate_tables(spark: SparkSession, database: str, location: str,
+                    orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Replace the three tables by ones of the declared columns and load all landed rows.
+
+    Whatever columns, partitions and rows the tables had before are gone: the rows
+    overwrite everything at a table's location before it is defined again. Returns one row per column of
+    the new tables: table_name, position (from 1), column_name, column_type and
+    filled_rows, the rows with a value in it.
+    """
+    tables = {"orders": orders, "customers": customers, "products": products}
+    for table, df in tables.items():
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+        columns = StructType.fromDDL(TABLE_DDL[table])
+        conform(df, columns).write.mode("overwrite").parquet(f"{location}/{table}")
+    define_tables(spark, database, location)
+    parts = []
+    for table in tables:
+        name = f"`{database}`.`{table}`"
+        fields = spark.table(name).schema.fields
+        filled = spark.table(name).agg(*[F.count(f.name).alias(f.name) for f in fields])
+        parts.append(filled.select(F.inline(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                     F.lit(f.dataType.simpleString()).alias("column_type"), F.col(f.name).alias("filled_rows"))
+            for i, f in enumerate(fields, start=1)]))))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def backfill_loyalty_tier(customers: DataFrame) -> DataFrame:
     """Customers with ``loyalty_tier`` recomputed from city_tier for every row.
 
@@ -85,20 +110,54 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def merge_by_key(target: DataFrame | None, batch: DataFrame, key: str = "order_id",
-                 version: str = "loaded_at") -> DataFrame:
-    """Upsert ``batch`` into ``target`` by ``key``.
+MONTH = "order_month"  # partition column of an order store
+
+
+def _with_month(orders: DataFrame) -> DataFrame:
+    return orders.withColumn(MONTH, F.coalesce(year_month("order_date"), F.lit("none")))
+
+
+def _read_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(StructType([*schema.fields, StructField(MONTH, StringType())])).parquet(path)
+
+
+def create_order_store(spark: SparkSession, path: str, schema: StructType) -> None:
+    """An empty order store at a new path, with a folder per order month to come."""
+    _with_month(spark.createDataFrame([], schema)).write.partitionBy(MONTH).parquet(path)
+
+
+def read_order_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored orders, one row per order id."""
+    return _read_months(spark, path, schema).filter("order_id is not null").drop(MONTH)
+
+
+def merge_orders(spark: SparkSession, path: str, batch: DataFrame, version: str = "loaded_at") -> list[str]:
+    """Upsert ``batch`` into the store at ``path`` by ``order_id``; returns the months rewritten.
 
-    A new key is inserted; an existing key is replaced only by a strictly
-    later ``version`` (ties keep the stored row). Within a batch, copies of
-    a key collapse to its latest row. Rerunning a batch is a no-op.
+    A new id is inserted; a known one is replaced only by a strictly later
+    ``version``. Copies within the batch collapse to the latest (of equal ones the
+    smallest row), and rows without an id are left out, so running a batch again
+    changes nothing. Only months that gain, lose or change an order are written;
+    of the others, no more than ids, versions and months are read.
     """
-    cols = batch.columns
-    tagged = batch.select(*cols, F.lit(1).alias("_incoming"))
-    if target is not None:
-        tagged = target.select(*cols, F.lit(0).alias("_incoming")).unionByName(tagged)
-    # Highest version wins; on equal versions the stored row (0) wins, then
-    # the smallest full row, so the result is deterministic.
-    order = F.struct(F.col(version), -F.col("_incoming"))
-    best = tagged.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("row"))
-    return best.select("row.*")
+    schema = batch.schema
+    newest = F.min_by(F.struct(*schema.names), F.struct(-F.unix_micros(version), F.struct(*schema.names)))
+    latest = materialize(_with_month(batch.filter("order_id is not null").groupBy("order_id").agg(
+        newest.alias("row")).select("row.*")), name="merge-batch")
+    stored = _read_months(spark, path, schema)
+    met = stored.select("order_id", F.col(version).alias("old_version"), F.col(MONTH).alias("old_month")).join(
+        latest.select("order_id"), "order_id", "left_semi")
+    later = F.col("old_month").isNull() | (F.col(version) > F.col("old_version"))
+    changes = materialize(latest.join(met, "order_id", "left").filter(F.coalesce(later, F.lit(False))), name="merge-changes")
+    months = sorted(r[0] for r in changes.select(F.explode(F.array_compact(F.array(MONTH, "old_month")))).distinct().collect())
+    if not months:
+        return months
+    kept = stored.filter(F.col(MONTH).isin(months)).join(changes.select("order_id"), "order_id", "left_anti").filter(
+        "order_id is not null")
+    # A row without an id keeps a month's folder in the overwrite when its last order has moved away.
+    marks = spark.createDataFrame([(m,) for m in months], f"{MONTH} string")
+    rows = kept.unionByName(changes.drop("old_version", "old_month")).unionByName(marks, allowMissingColumns=True)
+    # Stored before the months that it was read from are replaced.
+    (materialize(rows, name="merged-months").hint("rebalance", MONTH)  # splits busy months, joins quiet ones
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
+    return months

@@ -52,12 +52,22 @@ def test_csv_lines_bind_by_header_and_quarantine(spark):
                    ("f1", 6): ("field_count", None), ("f2", 2): ("bad_value", "quantity")}
 
 
-def test_landing_files_read_whole_with_line_numbers(spark, tmp_path):
-    path = tmp_path / "orders.csv"
-    path.write_bytes(b"order_id,quantity\r\nO1,2\r\n\r\nO2,x\r\n")
-    got = [(r["line_no"], r["line"]) for r in
-           csv_lines.read_landing_files(spark, str(path)).orderBy("line_no").collect()]
-    assert got == [(1, "order_id,quantity\r"), (2, "O1,2\r"), (3, "\r"), (4, "O2,x\r")]
+def test_landing_files_are_numbered_across_splits(spark, tmp_path):
+    (tmp_path / "orders.csv").write_bytes(b"order_id,quantity\r\nO1,2\r\n\r\nO2,x\r\n")
+    (tmp_path / "long.csv").write_text("".join(f"line {i}\n" for i in range(1, 5_001)))
+    (tmp_path / "open.csv").write_text("\n\nno newline at the end")
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        lines = csv_lines.read_landing_files(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+    found = {}
+    for r in lines.collect():
+        found.setdefault(os.path.basename(r["file_name"]), {})[r["line_no"]] = r["line"]
+    assert found == {"orders.csv": {1: "order_id,quantity\r", 2: "O1,2\r", 3: "\r", 4: "O2,x\r"},
+                     "long.csv": {i: f"line {i}" for i in range(1, 5_001)},
+                     "open.csv": {1: "", 2: "", 3: "no newline at the end"}}
 
 
 def test_findings_json_round_trip(spark, data_dir):
@@ -127,18 +137,36 @@ def test_loyalty_backfill_twice_gives_the_same_table(spark, data_dir):
     assert rows(once) == rows(twice)
 
 
-def test_merge_replay_changes_nothing(spark):
-    t0 = dt.datetime(2025, 1, 1)
-    t1 = dt.datetime(2025, 1, 2)
-    base = ("C1", "P1", dt.date(2025, 1, 1), 1, 0, "CARD", 5, 0)
-    b1 = spark.createDataFrame([("O1", *base, t0), ("O2", *base, t0)], ORDERS_SCHEMA)
-    b2 = spark.createDataFrame([("O1", *base[:-1], 1, t1), ("O3", *base, t1)], ORDERS_SCHEMA)
-    m1 = warehouse.merge_by_key(None, b1)
-    m2 = warehouse.merge_by_key(m1, b2)
-    m3 = warehouse.merge_by_key(m2, b2)
-    assert rows(m2) == rows(m3)
-    got = {r["order_id"]: r["returned"] for r in m3.collect()}
-    assert got == {"O1": 1, "O2": 0, "O3": 0}
+def _files(path: str) -> dict[str, set[str]]:
+    return {month: {f for f in os.listdir(f"{path}/{month}") if f.endswith(".parquet")}
+            for month in os.listdir(path) if "=" in month}
+
+
+def test_merge_rewrites_only_touched_months(spark):
+    days = [dt.datetime(2025, 1, d) for d in range(1, 5)]
+
+    def batch(*orders):
+        return spark.createDataFrame([(i, "C1", "P1", date, 1, 0, "CARD", 5, returned, at) for i, date, returned, at in orders],
+                                     ORDERS_SCHEMA)
+
+    jan, feb, mar = (dt.date(2025, m, 9) for m in (1, 2, 3))
+    store = _run_dir(spark, "merge") + "/orders"
+    warehouse.create_order_store(spark, store, ORDERS_SCHEMA)
+    current = lambda: {r["order_id"]: (r["order_date"], r["returned"])
+                       for r in warehouse.read_order_store(spark, store, ORDERS_SCHEMA).collect()}
+    assert current() == {}
+    first = batch(("O1", jan, 0, days[0]), ("O2", feb, 0, days[0]), ("O3", mar, 0, days[0]), ("O4", None, 0, days[0]), (None, jan, 0, days[0]))
+    assert warehouse.merge_orders(spark, store, first) == ["2025-01", "2025-02", "2025-03", "none"]
+    before = _files(store)
+    # O1 moves from January, which is left without orders, to February; an older row of O3 changes nothing.
+    second = batch(("O1", feb, 0, days[1]), ("O1", feb, 1, days[2]), ("O3", jan, 1, days[0] - dt.timedelta(1)))
+    assert warehouse.merge_orders(spark, store, second) == ["2025-01", "2025-02"]
+    want = {"O1": (feb, 1), "O2": (feb, 0), "O3": (mar, 0), "O4": (None, 0)}
+    assert current() == want
+    after = _files(store)
+    assert {m for m in after if after[m] == before[m]} == {"order_month=2025-03", "order_month=none"}
+    assert warehouse.merge_orders(spark, store, second) == [] and warehouse.merge_orders(spark, store, first) == []
+    assert current() == want and _files(store) == after
 
 
 def test_stream_ingest_survives_a_restart(spark, data_dir):
@@ -263,7 +291,7 @@ def test_pre_aggregated_findings_equal_a_row_level_build(spark, data_dir):
 def test_landing_lines_without_a_header_or_a_good_line(spark, tmp_path):
     lines = spark.createDataFrame([("a.csv", 2, "O1,C1"), ("b.csv", 1, "order_id,customer_id"), ("b.csv", 2, "x")],
                                   "file_name string, line_no int, line string")
-    assert csv_lines.store_landing_lines(lines, f"{tmp_path}/landed").count() == 0
+    assert csv_lines.store_landing_lines(lines, f"{tmp_path}/landed").filter("kind = 'orders'").count() == 0
     reasons = {r["file_name"]: r["reason"] for r in csv_lines.reject_order_lines(lines).collect()}
     assert reasons == {"a.csv": "no_header", "b.csv": "field_count"}
 
