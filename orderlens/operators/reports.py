@@ -20,6 +20,7 @@ from orderlens.operators.joins import (
     distinct_customers,
     star_join,
 )
+from orderlens.session import materialize
 
 CITY_RATE_MIN_PCT = 20
 TOP_N = 5
@@ -34,6 +35,10 @@ def order_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
     valued = star_join(orders, products, product_cols=("price",)).select(order_value().alias("v"))
     agg = valued.agg(F.count(F.lit(1)).alias("total_orders"),
                      F.sum("v").alias("s"), F.count("v").alias("n"))
+    return _totals(agg)
+
+
+def _totals(agg: DataFrame) -> DataFrame:
     return agg.select(
         "total_orders",
         round_money("s").alias("total_revenue"),
@@ -54,8 +59,11 @@ def _avg_half_up(total, count):
 
 def rating_coverage(orders: DataFrame, col: str = "rating") -> DataFrame:
     """One row: total_rows, rated_rows, unrated_diff."""
-    return orders.agg(F.count(F.lit(1)).alias("total_rows"),
-                      F.count(col).alias("rated_rows")).select(
+    return _coverage(orders.agg(F.count(F.lit(1)).alias("total_rows"), F.count(col).alias("rated_rows")))
+
+
+def _coverage(agg: DataFrame) -> DataFrame:
+    return agg.select(
         "total_rows", "rated_rows",
         (F.col("total_rows") - F.col("rated_rows")).alias("unrated_diff"))
 
@@ -69,6 +77,10 @@ def city_return_rates(orders: DataFrame, customers: DataFrame,
     """
     per_customer = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("returned").alias("r"))
+    return _city_rates(per_customer, customers, min_pct)
+
+
+def _city_rates(per_customer: DataFrame, customers: DataFrame, min_pct: float) -> DataFrame:
     dims = distinct_customers(customers).select("customer_id", "city")
     per_city = (per_customer.join(dims, "customer_id", "inner")
                 .groupBy("city")
@@ -83,7 +95,10 @@ def customer_spend(orders: DataFrame, products: DataFrame, customers: DataFrame)
     """Raw spend per (customer_id, name), rounded, for the spend ranking."""
     valued = star_join(orders, products, product_cols=("price",)).select(
         "customer_id", order_value().alias("v"))
-    per_customer = valued.groupBy("customer_id").agg(F.sum("v").alias("s"))
+    return _spend(valued.groupBy("customer_id").agg(F.sum("v").alias("s")), customers)
+
+
+def _spend(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
     dims = distinct_customers(customers).select("customer_id", "name")
     return (per_customer.join(dims, "customer_id", "inner")
             .select("customer_id", "name", round_money("s").alias("total_spend")))
@@ -115,15 +130,31 @@ def category_revenue(orders: DataFrame, products: DataFrame, customers: DataFram
     Orders are reduced to (customer, product) totals before the customer
     join, so a heavy buyer costs one row per product it bought.
     """
-    per_pair = orders.groupBy("customer_id", "product_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(order_value(price=F.lit(1).cast("decimal(10,2)"))).alias("units_value"))
+    return _category_revenue(order_sums(orders), products, customers)
+
+
+def order_sums(orders: DataFrame) -> DataFrame:
+    """Orders summed per customer and product, from which every raw report can be made.
+
+    Columns: customer_id, product_id, n (orders), rated, r (returned),
+    valued (orders of known quantity) and units_value, their value at a price of 1.
+    """
+    value = order_value(price=F.lit(1).cast("decimal(10,2)"))
+    return orders.groupBy("customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("rated"), F.sum("returned").alias("r"),
+        F.count(value).alias("valued"), F.sum(value).alias("units_value"))
+
+
+def _value_of(sums: DataFrame, products: DataFrame) -> DataFrame:
+    """``order_sums`` of known products with their value ``v``."""
+    value = (F.col("units_value") * F.col("price")).cast("decimal(38,4)")
+    return sums.join(products.select("product_id", "category", "price"), "product_id", "inner").withColumn("v", value)
+
+
+def _category_revenue(per_pair: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     known = distinct_customers(customers).select("customer_id")
-    joined = (per_pair.join(known, "customer_id", "inner")
-              .join(products.select("product_id", "category", "price"), "product_id", "inner"))
-    per_category = joined.groupBy("category").agg(
-        F.sum("n").alias("order_count"),
-        F.sum((F.col("units_value") * F.col("price")).cast("decimal(38,4)")).alias("s"))
+    per_category = _value_of(per_pair.join(known, "customer_id", "inner"), products).groupBy("category").agg(
+        F.sum("n").alias("order_count"), F.sum("v").alias("s"))
     return (per_category.select("category", "order_count",
                                 round_money("s").alias("category_revenue"))
             .orderBy(F.col("category_revenue").desc_nulls_last(), "category"))
@@ -159,18 +190,25 @@ def raw_order_reports(orders: DataFrame, customers: DataFrame, products: DataFra
                       name_prefix: str = "A") -> DataFrame:
     """All nine raw reports as one run: (report, row as JSON).
 
-    Each report keeps its own plan and reads the tables it needs. Missing
-    values are written as JSON nulls.
+    The orders are read once, into sums per customer and product that are
+    stored and shared by the reports. Missing values are written as JSON nulls.
     """
+    sums = materialize(order_sums(orders), name="order-sums")
+    valued = _value_of(sums, products)
+    spend = _spend(valued.groupBy("customer_id").agg(F.sum("v").alias("s")), customers)
     reports = {
-        "order_totals": order_totals(orders, products),
-        "rating_coverage": rating_coverage(orders),
-        "customers_without_orders": customers_without_orders(customers, orders),
-        "customers_not_in_orders": customers_not_in_orders(customers, orders),
-        "city_return_rates": city_return_rates(orders, customers),
-        "top_customers": top_customers(orders, products, customers),
-        "customer_page": customer_page(orders, products, customers),
-        "category_revenue": category_revenue(orders, products, customers),
+        "order_totals": _totals(valued.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("total_orders"), F.sum("v").alias("s"),
+            F.sum(F.when(F.col("price").isNotNull(), F.col("valued"))).alias("n"))),
+        "rating_coverage": _coverage(sums.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"), F.coalesce(F.sum("rated"), F.lit(0)).alias("rated_rows"))),
+        "customers_without_orders": customers_without_orders(customers, sums),
+        "customers_not_in_orders": customers_not_in_orders(customers, sums),
+        "city_return_rates": _city_rates(
+            sums.groupBy("customer_id").agg(F.sum("n").alias("n"), F.sum("r").alias("r")), customers, CITY_RATE_MIN_PCT),
+        "top_customers": _ranked(spend, 0, TOP_N),
+        "customer_page": _ranked(spend, 2, 3),
+        "category_revenue": _category_revenue(sums, products, customers),
         "name_prefix": name_prefix_filter(customers, name_prefix),
         "acquisition_sources": distinct_values(customers, "acquisition_source"),
         "loyalty_tier_counts": loyalty_tier_counts(customers),
