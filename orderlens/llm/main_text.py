@@ -8,11 +8,14 @@ container with all longer running text takes its place. A decision tree trained
 a small table of labelled blocks picks those that belong to the article.
 
 Containers such as forms and sidebars are marked as standing beside the
-article. One that wraps the page's article, or a form with most of the page's
-words, is a wrapper, and its mark does not count.
+article, by their element or by whole words of their names. Where a name may
+also be a topic, as "related-work" or "menu", the links and length of the text
+decide. A container that wraps the page's article, or a form with most of the
+page's words, is a wrapper, and its mark does not count.
 
 Character references are decoded, and white space inside a block becomes one
-space. Null pages count as empty and have an empty text. Broken markup, such
+space. Null pages count as empty and have an empty text. Repeated rows and rows
+without an id come back as they are. Broken markup, such
 as missing end tags or pages that break off, is read as far as it goes.
 """
 
@@ -20,11 +23,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from itertools import accumulate
 
-import pandas as pd
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+import pyarrow as pa
+from py4j.java_gateway import JavaObject
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +53,24 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Containers that are part of the text around them.
 WITHIN_TEXT = frozenset("ul ol dl table figure blockquote details".split())
 ASIDE = frozenset("nav header footer aside form menu dialog fieldset button select".split())
-# Words in class, id and role attributes that name what is not part of an article.
-ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|"
-    r"footer|header|menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|repl(?:y|ies)|"
-    r"share|sharing|sidebar|social|sponsor\w*|subscribe|tags|toolbar|widget)"
-    r"(?![a-z]|[-_]+(?:layout|open|closed|enabled|disabled)(?![a-z]))", re.I)
-# What a name says about the layout around such a part, as in "has-sidebar".
-MODIFIERS = re.compile(r"(?<![a-z])(?:has|have|no|not|with|without|hide|show)[-_]+\S*", re.I)
-NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Words in class, id and role attributes that name what is not part of an article, alone or with words of layout.
+ASIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments "
+    "consent contentinfo cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo promos related replies reply share sharing sidebar social sponsor sponsored sponsors "
+    "subscribe tags toolbar widget widgets".split())
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons card cards column container content desktop fixed "
+    "floating form global group icons inner item items left link links list main mobile outer overlay page panel post "
+    "posts primary rail reader readers region right row secondary section signup site slot small sticky stories story "
+    "thread top unit user users wrap wrapper".split())
+# These name a part of the page even next to other words, and the following may also be what a passage is about.
+CLEAR_WORDS = frozenset("advertisement advertising breadcrumb breadcrumbs comments disqus navbar newsletter pagination sidebar".split())
+TOPICS = frozenset("banner header menu notice promo share sharing social tags".split())
+# What a name says about the layout around such a part, as in "has-sidebar" and "sidebar-open".
+MODIFIERS = frozenset("has have no not with without hide show".split())
+STATES = frozenset("layout open closed enabled disabled".split())
+NAMING = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Running text has no larger share of its words inside links.
 MOST_LINKED = 0.3
 
@@ -64,21 +78,52 @@ FEATURES = ("words", "link_density", "words_before", "link_density_before",
             "words_after", "link_density_after", "in_article", "in_aside",
             "prose_before", "prose_after", "heading")
 Block = tuple[str, float, int, int, int]
-
-
-def _beside_article(tags: list[str], parents: list[int], marked: list[bool], own: list[int]) -> list[bool]:
+# How surely the names of a container say that it stands beside the article.
+UNNAMED, IF_LINKED, IF_SHORT, NAMED = range(4)
+# A passage with more words and few links is text, whatever its name.
+SHORT = 15
+
+
+@lru_cache(maxsize=10_000)
+def name_of_aside(attributes: str) -> int:
+    """What the names in a tag's attributes say: ``NAMED``, or a weaker sign that needs the text to agree."""
+    sign = UNNAMED
+    for kind, *values in NAMING.findall(attributes):
+        for name in "".join(values).split():
+            words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
+            named = ASIDE_WORDS.intersection(words)
+            if not named or MODIFIERS.intersection(words) or STATES.intersection(words):
+                continue
+            if named.union(words) <= ASIDE_WORDS | LAYOUT_WORDS:
+                sign = max(sign, IF_SHORT if named <= TOPICS else NAMED)
+            else:
+                sign = max(sign, NAMED if kind.lower() == "class" and named & CLEAR_WORDS else IF_LINKED)
+    return sign
+
+
+def _agrees(sign: int, words: int, linked: int) -> bool:
+    """Whether a container with these figures stands beside the article, given the sign in its names."""
+    return (sign == NAMED or sign > UNNAMED and linked > MOST_LINKED * words
+            or sign == IF_SHORT and words <= SHORT)
+
+
+def _beside_article(tags: list[str], parents: list[int], signs: list[int], own: list[int], links: list[int]) -> list[bool]:
     """Whether each container of a page stands beside its article, by the marks at and above it.
 
-    Marks of containers that turn out to wrap the page are cleared. ``own``
-    has the words directly in each container; the first container is the page.
+    Marks of containers that turn out to wrap the page are cleared. ``own`` and
+    ``links`` have the words and linked words directly in each container; the
+    first container is the page.
     """
-    words = own.copy()
+    words, linked = own.copy(), links.copy()
     for at in range(len(tags) - 1, 0, -1):
         words[parents[at]] += words[at]
+        linked[parents[at]] += linked[at]
+    marked = [tag in ASIDE or _agrees(sign, n, m) for tag, sign, n, m in zip(tags, signs, words, linked)]
+    cleared = [True] + [False] * (len(tags) - 1)
 
     def clear(at: int) -> None:
-        while at:
-            marked[at] = False
+        while not cleared[at]:
+            marked[at], cleared[at] = False, True
             at = parents[at]
 
     def inherited() -> list[bool]:
@@ -150,8 +195,9 @@ def blocks(html: str | None) -> list[Block]:
     in_link = False
     heading = 0
     # Containers in the order in which they open; the first is the page itself.
-    tags, parents, marked, own, in_article = [""], [0], [False], [0], [0]
+    tags, parents, signs, own, links, in_article = [""], [0], [UNNAMED], [0], [0], [0]
     open_tags = [0]
+    places: dict[str, list[int]] = {}  # where in open_tags each tag stands
 
     def add(text: str) -> None:
         nonlocal linked
@@ -168,10 +214,15 @@ def blocks(html: str | None) -> list[Block]:
         if words:
             found.append((" ".join(words), min(1.0, linked / len(words)), open_tags[-1], heading))
             own[open_tags[-1]] += len(words)
+            links[open_tags[-1]] += linked
         linked = 0
 
     last = 0
     page = html or ""
+    # A tag that the page breaks off in is no text. Cutting it off also keeps the search for its end from being repeated.
+    ended = page.rfind(">") + 1
+    if broken := re.compile("<[A-Za-z/!?]").search(page, ended):
+        page = page[:broken.start()]
     for token in TOKEN.finditer(page):
         add(page[last:token.start()])
         last = token.end()
@@ -185,20 +236,23 @@ def blocks(html: str | None) -> list[Block]:
         if tag not in CONTAINERS:
             continue
         if token[2]:
-            names = [tags[at] for at in open_tags]
-            if tag in names:
-                del open_tags[len(names) - 1 - names[::-1].index(tag):]
+            if places.get(tag):
+                start = places[tag][-1]
+                for at in open_tags[start:]:
+                    places[tags[at]].pop()
+                del open_tags[start:]
             continue
-        named = MODIFIERS.sub(" ", " ".join(a or b or c for a, b, c in NAMING.findall(token[4])))
         tags.append(tag)
         parents.append(open_tags[-1])
-        marked.append(tag in ASIDE or bool(ASIDE_NAMES.search(named)))
+        signs.append(name_of_aside(token[4]))
         own.append(0)
+        links.append(0)
+        places.setdefault(tag, []).append(len(open_tags))
         in_article.append(int(in_article[open_tags[-1]] or tag in ARTICLE))
         open_tags.append(len(tags) - 1)
     add(page[last:])
     close_block()
-    aside = _beside_article(tags, parents, marked, own)
+    aside = _beside_article(tags, parents, signs, own, links)
     in_text = _text_container(tags, parents, in_article, aside, found)
     return [(text, density, 2 * in_article[at] or int(in_text[at]), int(aside[at]), heading)
             for text, density, at, heading in found]
@@ -217,36 +271,47 @@ def describe(page: list[Block]) -> list[list[float]]:
             for i, (_, _, article, aside, heading) in enumerate(page)]
 
 
-def train(spark: SparkSession) -> DecisionTreeClassificationModel:
+Rule = tuple[int, float, "Rule", "Rule"] | bool  # feature, threshold, rule up to it, rule above it; or the answer
+
+
+def train(spark: SparkSession) -> Rule:
     """A decision tree over the labelled blocks, a table of fixed size."""
     rows = []
     for html, main in LABELLED_PAGES:
         page = blocks(html)
         rows += [(features, float(block[0] in main)) for block, features in zip(page, describe(page))]
     table = spark.createDataFrame(rows, "features array<double>, label double")
-    return DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=3, seed=7).fit(
+    model = DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=3, seed=7).fit(
         table.select(array_to_vector("features").alias("features"), "label").coalesce(1))
 
+    def rule(node: JavaObject) -> Rule:
+        if not node.subtreeDepth():
+            return node.prediction() == 1
+        return node.split().featureIndex(), node.split().threshold(), rule(node.leftChild()), rule(node.rightChild())
+
+    return rule(model._java_obj.rootNode())
 
-def main_text(pages: DataFrame, model: DecisionTreeClassificationModel) -> DataFrame:
-    """One row per page: page_id, url and text."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def belongs(features: list[float], rule: Rule) -> bool:
+    """Whether a block belongs to the article by the trained tree."""
+    while not isinstance(rule, bool):
+        feature, threshold, below, above = rule
+        rule = below if features[feature] <= threshold else above
+    return rule
+
+
+def article(html: str | None, rule: Rule) -> str:
+    """The main text of one page."""
+    page = blocks(html)
+    return " ".join(block[0] for block, features in zip(page, describe(page)) if belongs(features, rule))
+
+
+def main_text(pages: DataFrame, rule: Rule) -> DataFrame:
+    """One row per page: page_id, url and text. Only the page itself passes through Python."""
+
+    @F.arrow_udf("string")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [blocks(html) for html in batch["html"]]
-            yield pd.DataFrame({
-                "page_id": batch["page_id"], "url": batch["url"], "row": batch["row"],
-                "blocks": [[{"text": b[0], "features": f} for b, f in zip(page, describe(page))]
-                           for page in found]})
-
-    rows = (pages.select("page_id", "url", "html", F.monotonically_increasing_id().alias("row"))
-            .mapInPandas(run, "page_id long, url string, row long, "
-                              "blocks array<struct<text:string,features:array<double>>>"))
-    nothing = F.array(*[F.lit(0.0)] * len(FEATURES))
-    flat = (rows.select("page_id", "url", "row", F.posexplode_outer("blocks").alias("at", "block"))
-            .withColumn("features", array_to_vector(F.coalesce("block.features", nothing))))
-    kept = F.when(F.col("prediction") == 1, F.struct("at", F.col("block.text").alias("text")))
-    # A page's blocks are in one partition, so they are joined before anything is shuffled.
-    return (model.transform(flat).groupBy("row", "page_id", "url")
-            .agg(F.array_sort(F.collect_list(kept)).alias("kept"))
-            .select("page_id", "url", F.array_join("kept.text", " ").alias("text")))
+            yield pa.array([article(html.as_py(), rule) for html in batch], pa.string())
+
+    return pages.select("page_id", "url", run("html").alias("text"))

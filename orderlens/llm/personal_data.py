@@ -5,12 +5,17 @@ form; those spans always stand. Looser patterns propose further spans, such as
 masked e-mail addresses or phone numbers without a country code. Three
 labelers vote on each candidate: its form (a regular expression or a check
 sum), a gazetteer of known endings and codes, and cue words before it.
-Expectation-maximisation estimates from the agreement of the votes over the
-whole corpus how far to trust each labeler, and a logistic classifier trained
-on the resulting labels decides about the candidates.
+Matches of the strict patterns that fail their check, such as a wrong check digit,
+show what is not personal data. Expectation-maximisation estimates from the
+agreement of the votes over the whole corpus how far to trust each labeler for
+each kind, and a logistic classifier trained on the resulting labels decides about
+the candidates. One that fails its own check, or that no labeler votes for, is
+never accepted.
 
 The corpus enters the estimate as counts per kind and votes, a table of at
 most a few dozen rows. Offsets count code points. Null texts count as empty.
+Only texts pass through Python, so ids, nulls among them and repeated rows stay as
+they are.
 """
 
 from __future__ import annotations
@@ -19,11 +24,12 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, product
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +77,14 @@ def luhn(digits: str) -> bool:
 
 def strict_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the spans in usual form, by kind and then start."""
+    return [match[:3] for match in usual_forms(text) if match[3]]
+
+
+def usual_forms(text: str) -> list[tuple[str, int, int, bool]]:
+    """(kind, start, end, whether it passes its check) of what has the form of personal data.
+
+    Longer numbers than a card's and others without any likeness are left out.
+    """
     found, last, at = [], 0, text.find("@")
     while at >= 0:
         start = at
@@ -79,15 +93,15 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
         domain = DOMAIN.match(text, at + 1) if start < at else None
         if domain:
             last = domain.end()
-            found.append(("email", start, last))
+            found.append(("email", start, last, True))
         at = text.find("@", max(at + 1, last))
-    found += [("ip", *m.span()) for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")))
+              for m in IP.finditer(text)]
     for m in CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0]) if len(m[0]) <= 37 else ""
-        if 16 <= len(digits) <= 19 and luhn(digits):
-            found.append(("card", *m.span()))
-    found += [("phone", *m.span()) for m in PHONE.finditer(text)
+        if 16 <= len(digits) <= 19:
+            found.append(("card", *m.span(), luhn(digits)))
+    found += [("phone", *m.span(), True) for m in PHONE.finditer(text)
               if 8 <= sum(map(str.isdigit, m[0])) <= 15]
     return found
 
@@ -100,8 +114,8 @@ def _votes(kind: str, text: str, start: int, end: int) -> tuple[int, int, int]:
         known = 1 if re.split(r"[^A-Za-z]+", span.lower())[-1] in DOMAIN_ENDINGS else -1
     elif kind == "ip":
         parts = re.findall("[0-9]+", span)
-        form = 1 if all(len(p) <= 3 and int(p) <= 255 for p in parts) else -1
-        known = -1 if parts[0] == "0" else 1
+        form = 1 if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts) else -1
+        known = 1 if len(parts[0]) <= 3 and 1 <= int(parts[0]) <= 223 else -1  # the others are never given to hosts
     elif kind == "card":
         form = 1 if luhn(digits) else -1
         known = 1 if digits[0] in "3456" else -1
@@ -125,10 +139,12 @@ def _touching(spans: Iterable[tuple[int, int]]) -> Callable[[int, int], bool]:
     return touches
 
 
-def candidates(text: str, strict: list[tuple[str, int, int]]) -> tuple[list[Candidate], list[Candidate]]:
-    """The strict spans and the further ones that touch none of them, with votes."""
-    sure = [Candidate(*s, _votes(s[0], text, s[1], s[2])) for s in strict]
-    taken = [(s[1], s[2]) for s in strict]
+def candidates(text: str) -> tuple[list[Candidate], list[Candidate], list[Candidate]]:
+    """The strict spans, the further ones that touch none of them, and usual forms that fail their check."""
+    forms = [(good, Candidate(kind, start, end, _votes(kind, text, start, end)))
+             for kind, start, end, good in usual_forms(text)]
+    sure = [c for good, c in forms if good]
+    taken = [(c.start, c.end) for c in sure]
     more = []
     for kind, pattern in LOOSE.items():
         touches = _touching(taken)
@@ -136,58 +152,61 @@ def candidates(text: str, strict: list[tuple[str, int, int]]) -> tuple[list[Cand
             if not touches(*m.span()):
                 more.append(Candidate(kind, *m.span(), _votes(kind, text, *m.span())))
                 taken.append(m.span())
-    return sure, more
+    return sure, more, [c for good, c in forms if not good]
 
 
 _HINT = re.compile(r"[0-9@]|[\[(] ?at ?[\])]", re.I)
 
 
-def _scan(text: str | None) -> tuple[list[Candidate], list[Candidate]]:
-    if not text or not _HINT.search(text):
-        return [], []
-    return candidates(text, strict_spans(text))
+def _scan(text: str | None) -> tuple[list[Candidate], list[Candidate], list[Candidate]]:
+    return candidates(text) if text and _HINT.search(text) else ([], [], [])
 
 
-def estimate_reliability(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Probability that each row of ``votes`` marks true personal data.
+# What is taken for granted about the form, the gazetteer and the context: votes that were right, and wrong.
+PRIOR = np.array([[19.0, 0.5], [8.0, 2.0], [7.0, 3.0]])
+# All ways to vote; not voting says nothing.
+VOTES = np.array(list(product((-1, 0, 1), repeat=3)), dtype=float)
 
-    Expectation-maximisation with one vote distribution per labeler and
-    class, started from the majority and smoothed by one count.
-    """
-    truth = 1 / (1 + np.exp(-votes.sum(axis=1).astype(float)))
-    for _ in range(rounds):
-        logit = np.log((counts @ truth + 1) / (counts @ (1 - truth) + 1))
-        for labeler in votes.T:
-            for vote in (-1, 0, 1):
-                at = labeler == vote
-                yes = (counts[at] @ truth[at] + 1) / (counts @ truth + 3)
-                no = (counts[at] @ (1 - truth[at]) + 1) / (counts @ (1 - truth) + 3)
-                logit = logit + at * np.log(yes / no)
-        truth = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-    return truth
 
+def estimate_reliability(counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """How often each labeler is right, and how likely each way to vote marks personal data.
 
-def _features(kind: str, votes: tuple[int, int, int]) -> np.ndarray:
-    return np.array([1.0, *(kind == k for k in KINDS),
-                     *(float(v == s) for v in votes for s in (-1, 1))])
+    ``counts`` has the candidates of one kind by their votes, in the order of
+    ``VOTES``. Expectation-maximisation, started from the prior. A labeler never
+    counts against its own votes. Strict spans are far more common than doubtful
+    ones, so their share says nothing about the latter and is left out.
+    """
+    right = PRIOR[:, 0] / PRIOR.sum(axis=1)
+    for _ in range(rounds):
+        truth = 1 / (1 + np.exp(-VOTES @ np.log(right / (1 - right))))
+        agree = counts @ ((VOTES > 0) * truth[:, None] + (VOTES < 0) * (1 - truth[:, None]))
+        voted = counts @ (VOTES != 0)
+        right = np.clip((agree + PRIOR[:, 0]) / (voted + PRIOR.sum(axis=1)), 0.5, 1 - 1e-6)
+    return right, 1 / (1 + np.exp(-VOTES @ np.log(right / (1 - right))))
 
 
 def train_span_classifier(tally: dict[tuple[str, tuple[int, int, int]], int]) -> np.ndarray:
-    """Weights of a logistic classifier from counts per (kind, votes); zeros if there are none."""
-    weights = np.zeros(1 + len(KINDS) + 6)
-    if not tally:
-        return weights
-    keys = sorted(tally)
-    counts = np.array([tally[k] for k in keys], dtype=float)
-    truth = estimate_reliability(np.array([votes for _, votes in keys]), counts)
-    x = np.array([_features(*k) for k in keys])
-    share = counts / counts.sum()
-    for _ in range(2000):
-        p = 1 / (1 + np.exp(-x @ weights))
-        weights -= 2.0 * (x.T @ (share * (p - truth)) + 1e-4 * weights)
+    """Weights of a logistic classifier per kind, for a constant and the three votes; zeros if there are no counts.
+
+    It learns from all ways to vote, the common ones more, so none is left to chance.
+    """
+    weights = np.zeros((len(KINDS), 4))
+    x = np.column_stack([np.ones(len(VOTES)), VOTES])
+    for i, kind in enumerate(KINDS if tally else ()):
+        counts = np.array([tally.get((kind, tuple(map(int, votes))), 0) for votes in VOTES], dtype=float)
+        _, truth = estimate_reliability(counts)
+        share = (counts + 1 + counts.mean()) / (2 * counts.sum() + len(VOTES))
+        for _ in range(2000):
+            weights[i] -= 2.0 * (x.T @ (share * (1 / (1 + np.exp(-x @ weights[i])) - truth)) + 1e-4 * weights[i])
     return weights
 
 
+def accepts(candidate: Candidate, weights: np.ndarray) -> bool:
+    """Whether a candidate is personal data by the trained classifier."""
+    own = weights[KINDS.index(candidate.kind)]
+    return candidate.votes[0] >= 0 and max(candidate.votes) > 0 and own[0] + own[1:] @ candidate.votes > 0
+
+
 def learn(docs: DataFrame) -> np.ndarray:
     """Train the span classifier on the candidates of every text."""
 
@@ -195,8 +214,7 @@ def learn(docs: DataFrame) -> np.ndarray:
         seen: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
-                sure, more = _scan(text)
-                seen.update((c.kind, *c.votes) for c in sure + more)
+                seen.update((c.kind, *c.votes) for found in _scan(text) for c in found)
         yield pd.DataFrame([(*key, n) for key, n in seen.items()],
                            columns=["kind", "form", "known", "cue", "n"])
 
@@ -209,30 +227,31 @@ def _finder(weights: np.ndarray) -> Callable[[str | None], tuple[list, list]]:
     """A function from a text to its strict spans and all its spans."""
 
     def find(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-        sure, more = _scan(text)
+        sure, more, _ = _scan(text)
         strict = [c[:3] for c in sure]
-        added = [c[:3] for c in more if _features(c.kind, c.votes) @ weights > 0]
+        added = [c[:3] for c in more if accepts(c, weights)]
         return strict, sorted(strict + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
     return find
 
 
-SPAN = "array<struct<kind:string,start:int,end:int>>"
+SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
 def find_spans(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """One row per document: doc_id, ``strict`` spans and all ``spans``."""
     find = _finder(weights)
+    spans = "array<struct<kind:string,start:int,end:int>>"
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(f"strict {spans}, spans {spans}")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [find(text) for text in batch["text"]]
+            found = [find(text.as_py()) for text in batch]
             as_rows = lambda spans: [dict(zip(("kind", "start", "end"), s)) for s in spans]
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "strict": [as_rows(a) for a, _ in found],
-                                "spans": [as_rows(b) for _, b in found]})
+            yield pa.StructArray.from_arrays(
+                [pa.array([as_rows(pair[i]) for pair in found], SPANS) for i in (0, 1)], ["strict", "spans"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id long, strict {SPAN}, spans {SPAN}")
+    return docs.select("doc_id", run("text").alias("found")).select("doc_id", "found.strict", "found.spans")
 
 
 def redact(docs: DataFrame, weights: np.ndarray) -> DataFrame:
