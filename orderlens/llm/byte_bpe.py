@@ -8,7 +8,8 @@ text is then encoded by looking its words up.
 
 The ids equal those of per-word encoding: within a word the pair with the
 lowest rank always merges first, the leftmost one on a tie. Null texts count
-as empty and have no tokens. The texts are never cut.
+as empty and have no tokens. The texts are never cut. Only texts pass through
+Python, so ids of documents, nulls among them and repeated rows stay as they are.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Encoded words are remembered up to this many, then forgotten and encoded anew when met again.
 REMEMBERED_WORDS = 200_000
 # Texts are encoded in blocks of about this many characters, which bounds the memory of their words.
-BLOCK_CHARS = 2_500_000
+BLOCK_CHARS = 2_000_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -54,6 +56,10 @@ class Vocabulary:
                  if token[:i] in ranks and token[i:] in ranks}
         self.pairs = np.array(sorted(pairs), dtype=np.int64)
         self.merged = np.array([pairs[k] for k in self.pairs.tolist()], dtype=np.int32)
+        # Tokens that are part of one of lower rank, which merges as soon as they are made.
+        parts = np.concatenate((self.pairs // self.base, self.pairs % self.base))
+        self.hasty = np.zeros(self.base, dtype=bool)
+        self.hasty[parts[np.tile(self.merged, 2) < parts]] = True
         self.bytes = np.array([ranks[bytes([i])] for i in range(256)], dtype=np.int32)
 
     def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -67,12 +73,20 @@ class Vocabulary:
         return merged
 
 
+def differs(values: np.ndarray) -> np.ndarray:
+    """Where a value is not the one before it."""
+    found = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=found[1:])
+    return found
+
+
 def replay_merges(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, bytes]:
     """The packed token ids of each distinct word.
 
     All words lie in one array of symbols, linked to their neighbours. Each
-    step takes the lowest rank in the index and merges its leftmost pair in
-    every word that has one; a pair of even lower rank that this makes is next.
+    step takes the lowest rank in the index and merges its pairs in all words.
+    Where pairs overlap, as in a run of one character, every other one merges. If a
+    pair of even lower rank would come of it, only the word's leftmost pair merges.
     """
     words = [w for w in words if w]
     data = [w.encode("utf-8", "surrogatepass") for w in words]
@@ -102,19 +116,35 @@ def replay_merges(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, byt
                 heapq.heappush(waiting, token)
             index[token].append(places[start:stop])
 
+    def hasty_words(places: np.ndarray, token: int) -> np.ndarray:
+        """The words in which merging all these places would make a pair of lower rank on the way."""
+        # Merging goes from left to right, so the left neighbour may be merged already.
+        merged = np.append(False, after[after[places[:-1]]] == places[1:])
+        new = np.full(len(places), token, dtype=np.int32)
+        left, right = np.where(merged, new, symbol[before[places]]), symbol[after[after[places]]]
+        made = vocabulary.merge(np.concatenate((left, new)), np.concatenate((new, right)))
+        return word[np.concatenate((places, places))[(made >= 0) & (made < token)]]
+
     note(np.arange(n, dtype=np.int32))
     while waiting:
         token = waiting[0]
         places = np.concatenate(index[token])
         places = np.sort(places[pair[places] == token])
-        words_at = word[places]
-        leftmost = np.ones(len(places), dtype=bool)
-        np.not_equal(words_at[1:], words_at[:-1], out=leftmost[1:])
-        index[token] = [places[~leftmost]]
-        if leftmost.all():
+        places = places[differs(places)]
+        first, later = differs(word[places]), places[:0]
+        if not first.all():
+            # Places in a row overlap: count from the start of each row and take the even ones.
+            at = np.arange(len(places))
+            starts = np.append(True, after[places[:-1]] != places[1:])
+            chosen = (at - np.maximum.accumulate(np.where(starts, at, 0))) % 2 == 0
+            if vocabulary.hasty[token]:
+                apart = np.isin(word[places], hasty_words(places[chosen], token))
+                chosen, later = np.where(apart, first, chosen), places[apart & ~first]
+            places = places[chosen]
+        index[token] = [later]
+        if not len(later):
             heapq.heappop(waiting)
             del index[token]
-        places = places[leftmost]
         gone = after[places]
         following = after[gone]
         symbol[places], symbol[gone], pair[gone] = token, -1, -1
@@ -192,11 +222,16 @@ def encode_block(texts: list[str], vocabulary: Vocabulary, known: dict[str, byte
         yield b"".join(map(ids.__getitem__, words))
 
 
-def _blocks(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Consecutive rows of a batch with about ``BLOCK_CHARS`` characters of text each."""
-    sizes = batch["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS
-    for _, block in batch.groupby(sizes.to_numpy(), sort=False):
-        yield block
+def _blocks(batch: pa.Array) -> Iterator[list[str]]:
+    """Consecutive texts of a batch, with about ``BLOCK_CHARS`` characters each time."""
+    block, size = [], 0
+    for text in batch:
+        block.append(text.as_py() or "")
+        size += len(block[-1])
+        if size >= BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    yield block
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -205,16 +240,18 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     # As large as the vocabulary file, whatever the corpus.
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("binary")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, bytes] = {}
-        for block in (block for batch in batches for block in _blocks(batch)):
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            texts = [text or "" for text in block["text"]]
-            yield pd.DataFrame({"doc_id": block["doc_id"],
-                                "ids": list(encode_block(texts, shared.value, known))})
-
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids binary")
+        for batch in batches:
+            ids: list[bytes] = []
+            for block in _blocks(batch):
+                if len(known) > REMEMBERED_WORDS:
+                    known.clear()
+                ids.extend(encode_block(block, shared.value, known))
+            yield pa.array(ids, pa.binary())
+
+    return docs.select("doc_id", run("text").alias("ids"))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
