@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import (byte_bpe, main_text, packing, personal_data, quality_classifier,
                            quality_rules, secret_scan, sentence_pieces, shard_shuffle, simhash, vector_search)
+from orderlens.session import materialize
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -68,12 +69,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rule_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Measurements, failure bits and the current policy's verdict for every document."""
-    ledger = quality_rules.measure(_table(spark, folder, "documents"))
-    return ledger.select(
+    """Measurements, failure bits and the current policy's verdict for every document.
+
+    The ledger is stored once; verdicts and ablation read its bits. If a single
+    rule rejects a document, ``n_only_this_rule`` tells how many it alone rejects.
+    """
+    ledger = materialize(quality_rules.measure(_table(spark, folder, "documents")), name="rule-ledger")
+    policy = F.lit(quality_rules.policy_mask("v1"))
+    alone = quality_rules.ablation(ledger).filter("policy = 'v1'").select("bit", "n_only_this_rule")
+    return ledger.withColumn("bit", F.col("failed_rules").bitwiseAND(policy)).join(alone, "bit", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v1").alias("kept"),
-        "failed_rules")
+        "failed_rules", "n_only_this_rule")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

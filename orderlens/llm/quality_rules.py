@@ -139,6 +139,6 @@ def ablation(ledger: DataFrame) -> DataFrame:
     rows = masks.select("failed_rules", "docs", F.inline(entries))
     within = F.col("failed_rules").bitwiseAND(F.col("mask"))
     hit = F.col("failed_rules").bitwiseAND(F.col("bit")) != 0
-    return rows.groupBy("policy", "rule").agg(
+    return rows.groupBy("policy", "rule", "bit").agg(
         F.coalesce(F.sum(F.when(hit, F.col("docs"))), F.lit(0)).alias("n_failed"),
         F.coalesce(F.sum(F.when(within == F.col("bit"), F.col("docs"))), F.lit(0)).alias("n_only_this_rule"))

@@ -3,9 +3,9 @@
 Vectors are turned into integers, so that scores are exact. Each dimension is
 a term with a postings list: the vectors that have weight there. A query row
 adds its weight times the postings of each of its terms to a dense array of
-scores, from which the best are selected. Vectors are dealt into blocks that
-fit in memory, every block of queries meets every block of vectors, and the
-best of each pair of blocks are merged.
+scores, from which the best are selected. Queries go to all vectors in blocks of
+bounded size. The vectors stay where they are stored: each task keeps its best
+for every query of the block, and only those are shuffled and merged.
 
 Vectors that are null, hold a null or non-finite component or have no id take
 no part. An empty vector scores 0. Shorter vectors count as zero where longer
@@ -14,6 +14,8 @@ ones go on. A repeated row is a candidate of its own, also for its twin.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 
 from orderlens.session import materialize
 
-CANDIDATE_ROWS = 16_384
-QUERY_ROWS = 2_048
+# As many queries are sent to all tasks at once.
+QUERY_ROWS = 8_192
 
 
 def as_integers(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -73,25 +75,34 @@ def best_in_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
         {"query_row": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
+def top_k(vectors: DataFrame, is_query: Column, k: int = 5, query_rows: int = QUERY_ROWS) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the ``k`` best other rows.
 
     ``vectors`` has vec_id and ``terms`` (see ``as_integers``); ``is_query``
-    picks the query rows by vec_id.
+    picks the query rows by vec_id. Each pass over the vectors takes about
+    ``query_rows`` queries.
     """
     rows = materialize(vectors.withColumn("row", F.monotonically_increasing_id()), name="search-vectors")
-    n_queries, n_rows = rows.agg(F.count_if(is_query), F.count("*")).first()
-    query_blocks, blocks = -(-n_queries // QUERY_ROWS) or 1, -(-n_rows // CANDIDATE_ROWS) or 1
-    deal = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    queries = (rows.filter(is_query).withColumn("query_block", deal(query_blocks))
-               .withColumn("block", every(blocks)))
-    candidates = rows.withColumn("block", deal(blocks)).withColumn("query_block", every(query_blocks))
-    keys = ("query_block", "block")
-    found = queries.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(
-        lambda q, c: best_in_block(q, c, k), "query_row long, query_id long, vec_id long, score long")
-    # Stored, since a later count would otherwise drop columns that the block function reads.
-    found = materialize(found, name="search-matches")
+    context = rows.sparkSession.sparkContext
+    queries = rows.filter(is_query)
+    passes = -(-queries.count() // query_rows) or 1
+    found = None
+    for at in range(passes):
+        block = context.broadcast(queries.filter(F.pmod(F.xxhash64("row"), F.lit(passes)) == at).toPandas())
+
+        def run(batches: Iterator[pd.DataFrame], block=block) -> Iterator[pd.DataFrame]:
+            best = None
+            for batch in batches:
+                more = best_in_block(block.value, batch, k)
+                best = more if best is None else (
+                    pd.concat((best, more)).sort_values(["score", "vec_id"], ascending=[False, True], kind="stable")
+                    .groupby("query_row", sort=False).head(k))
+            if best is not None:
+                yield best
+
+        matches = materialize(rows.mapInPandas(run, "query_row long, query_id long, vec_id long, score long"), name="search-matches")
+        block.unpersist()
+        found = matches if found is None else found.unionByName(matches)
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

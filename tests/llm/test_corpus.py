@@ -104,6 +104,43 @@ def test_packing_keeps_every_token_and_fits():
     assert packing.pack([], (128,)) == ([], [], [])
 
 
+def cheapest_packing(lengths, capacities) -> float:
+    """The least cost over all ways to put the lengths into sequences."""
+    best = float("inf")
+
+    def place(at, used, so_far):
+        nonlocal best
+        if so_far >= best:
+            return
+        if at == len(lengths):
+            best = so_far
+            return
+        fee = lambda n: packing.cost(min(c for c in capacities if c >= n))
+        for i, n in enumerate(used):
+            if n + lengths[at] <= max(capacities):
+                place(at + 1, [*used[:i], n + lengths[at], *used[i + 1:]], so_far - fee(n) + fee(n + lengths[at]))
+        place(at + 1, [*used, lengths[at]], so_far + fee(lengths[at]))
+
+    # Adding to a sequence never makes it cheaper, so costs only grow on the way.
+    place(0, [], 0.0)
+    return best
+
+
+def test_packing_is_close_to_the_cheapest():
+    rng, capacities = random.Random(6), (2048, 8192, 32768)
+    spent, least = 0.0, 0.0
+    for _ in range(60):
+        lengths = [int(2 ** rng.uniform(7, 15)) for _ in range(7)]
+        spent += sum(map(packing.cost, packing.pack(lengths, capacities)[2]))
+        least += cheapest_packing(lengths, capacities)
+    assert spent < 1.05 * least
+    many = [int(2 ** rng.uniform(6, 15)) for _ in range(3_000)]
+    placed, _, sealed = packing.pack(many)
+    assert all(sealed.count(c) > 20 for c in packing.CAPACITIES)
+    alone = {c: sum(map(packing.cost, packing.pack(many, (c,))[2])) for c in packing.CAPACITIES if c >= max(many)}
+    assert sum(map(packing.cost, sealed)) < 0.95 * min(alone.values())
+
+
 def test_documents_are_packed_whole(spark, documents, no_documents):
     docs = documents.select("doc_id", F.length("text").alias("length"), "kept", "text")
     rows = packing.pack_documents(docs, capacities=(512, 2048)).collect()
@@ -163,7 +200,7 @@ def test_nearest_vectors(spark):
             scores = sorted((-sum(a * b for a, b in zip(x, y)), other)
                             for i, (other, y) in enumerate(whole) if i != at)[:5]
             want += [(query, rank, other, -score) for rank, (score, other) in enumerate(scores, 1)]
-    found = vector_search.top_k(usable, F.col("vec_id") % 50 == 0)
+    found = vector_search.top_k(usable.repartition(5), F.col("vec_id") % 50 == 0, query_rows=4)
     assert sorted(map(tuple, found.collect())) == sorted(want)
     assert vector_search.top_k(usable.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
