@@ -24,7 +24,9 @@ from orderlens.operators import (
     outliers,
     quality,
     rates,
+    repeats,
     reports,
+    shoppers,
     stratified,
     trends,
 )
@@ -48,6 +50,11 @@ def _stored_kept(orders: DataFrame, *columns: str) -> DataFrame:
     return materialize(cleaning.dedupe_orders(orders).select(*(columns or ("*",))), name="kept-orders")
 
 
+def _stored_counts(orders: DataFrame, *columns: str) -> DataFrame:
+    """How many deduplicated orders (``orders``) have each combination of the columns' values, stored."""
+    return materialize(cleaning.dedupe_orders(orders).groupBy(*columns).agg(F.count(F.lit(1)).alias("orders")), name="order-counts")
+
+
 def _stored_groups(orders: DataFrame) -> DataFrame:
     """The natural-key groups (kept order and group size), computed once and stored."""
     return materialize(cleaning.natural_key_groups(orders), name="order-groups")
@@ -247,7 +254,7 @@ def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
 def null_counts_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """Missing discount and rating counts as landed, deduped and imputed."""
     orders, _, _ = _shop(spark, folder)
-    return cleaning.null_counts_by_stage(orders, _stored_kept(orders, "discount_pct", "rating"))
+    return cleaning.null_counts_by_stage(orders, _stored_counts(orders, "discount_pct", "rating"), "orders")
 
 
 def payment_method_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,6 +285,18 @@ def order_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/clean_orders")
 
 
+def shopper_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the clean customer table: one row per customer, one spelling per city and source."""
+    clean = shoppers.clean_customers(read_table(spark, folder, "shoppers"))
+    return warehouse.write_table(clean, f"{new_run_dir(spark, 'clean-customers')}/customers")
+
+
+def genuine_repeats_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Dropped equal orders per month that were separate purchases, not double submissions."""
+    orders, _, products = _shop(spark, folder)
+    return repeats.genuine_repeats(orders, products)
+
+
 def customer_double_submit_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer, how many landed rows cleaning drops as double submissions."""
     orders, _, _ = _shop(spark, folder)
@@ -475,6 +494,11 @@ def monthly_method_return_rates(spark: SparkSession, folder: str) -> DataFrame:
             .orderBy("year_month", "payment_method"))
 
 
+def return_rate_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change of the return rate, by segment: returning more, or making up more of the orders."""
+    return rates.return_rate_changes(_kept_with(spark, folder, ("city_tier",)))
+
+
 def category_method_return_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Return rate per product category and payment method."""
     return rates.return_rates(_kept_with(spark, folder, product=("category",)),
@@ -504,23 +528,25 @@ def return_rate_chart_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clean_imputed(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures of clean orders, equal ones once with their number ``orders``."""
     orders, _, _ = _shop(spark, folder)
-    return cleaning.impute_orders(_stored_kept(orders, *correlation.MEASURES))
+    counts = _stored_counts(orders, *correlation.MEASURES)
+    return cleaning.impute_orders(counts, counts.agg(F.percentile("rating", 0.5, F.col("orders"))).scalar())
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson r among rating, returned, discount and quantity."""
-    return correlation.correlation_matrix(_clean_imputed(spark, folder))
+    return correlation.correlation_matrix(_clean_imputed(spark, folder), count="orders")
 
 
 def correlation_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Strength band of each pairwise correlation."""
-    return correlation.correlation_bands(_clean_imputed(spark, folder))
+    return correlation.correlation_bands(_clean_imputed(spark, folder), count="orders")
 
 
 def discount_return_hypothesis(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on whether discounts relate to returns."""
-    return correlation.correlation_hypothesis(_clean_imputed(spark, folder))
+    return correlation.correlation_hypothesis(_clean_imputed(spark, folder), count="orders")
 
 
 def return_risk_model(spark: SparkSession, folder: str) -> DataFrame:

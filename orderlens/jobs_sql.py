@@ -483,10 +483,10 @@ best AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY rate DESC NULLS
                 AS rn FROM r WHERE rate IS NOT NULL),
 v AS (SELECT city, max(rate) FILTER (WHERE payment_method = 'COD') AS cod,
              max(rate) FILTER (WHERE payment_method <> 'COD') AS other FROM r GROUP BY city)
-SELECT b.city, b.payment_method, b.rate AS return_rate_pct, b.order_count,
+SELECT city, b.payment_method, b.rate AS return_rate_pct, b.order_count,
        CASE WHEN v.cod IS NULL OR v.other IS NULL THEN NULL
             WHEN v.cod > v.other THEN 'Confirmed' ELSE 'Rejected' END AS cod_verdict
-FROM best b JOIN v USING (city) WHERE b.rn = 1
+FROM v LEFT JOIN (SELECT * FROM best WHERE rn = 1) b USING (city)
 """
 
 COD_HYPOTHESIS_BY_SEGMENT_SQL = f"""
@@ -656,3 +656,54 @@ SELECT *, CASE WHEN adjusted_odds_ratio IS NULL OR chi_square IS NULL THEN NULL
                WHEN adjusted_odds_ratio > 1 AND chi_square > 3.841 THEN 'Confirmed' ELSE 'Rejected' END AS verdict
 FROM sums
 """
+
+SHOPPER_CLEANING_SQL = f"""
+WITH trimmed AS (
+  SELECT customer_id, nullif(regexp_replace(name, {_TRIM}, '', 'g'), '') AS name,
+         nullif(regexp_replace(city, {_TRIM}, '', 'g'), '') AS city, city_tier, signup_date,
+         nullif(regexp_replace(acquisition_source, {_TRIM}, '', 'g'), '') AS source
+  FROM {_DISTINCT_SHOPPERS}
+),
+cities AS (SELECT DISTINCT ON (lower(city)) lower(city) AS folded, city AS common
+           FROM (SELECT city, count(*) AS n FROM trimmed WHERE city IS NOT NULL GROUP BY city) ORDER BY lower(city), n DESC, city),
+sources AS (SELECT DISTINCT ON (lower(source)) lower(source) AS folded, source AS common
+            FROM (SELECT source, count(*) AS n FROM trimmed WHERE source IS NOT NULL GROUP BY source) ORDER BY lower(source), n DESC, source)
+SELECT customer_id, name, c.common AS city, city_tier, signup_date, s.common AS acquisition_source,
+       CASE WHEN city_tier = 1 THEN 'Gold' ELSE 'Silver' END AS loyalty_tier
+FROM trimmed t LEFT JOIN cities c ON lower(t.city) = c.folded LEFT JOIN sources s ON lower(t.source) = s.folded
+"""
+
+GENUINE_REPEATS_DROPPED_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (order_id) *, {_METHOD} AS method FROM shop_orders ORDER BY order_id, loaded_at),
+placed AS (
+  SELECT *, row_number() OVER w AS place, loaded_at - lag(loaded_at) OVER w <= INTERVAL 10 MINUTE AS double
+  FROM once WINDOW w AS (PARTITION BY {_KEY} ORDER BY loaded_at, order_id)
+)
+SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS dropped_orders,
+       count(*) FILTER (WHERE double) AS double_submissions, count(*) FILTER (WHERE NOT double) AS genuine_repeats,
+       {_money(f'sum(coalesce({_VALUE}, 0))')} AS dropped_revenue,
+       {_money(f'coalesce(sum(coalesce({_VALUE}, 0)) FILTER (WHERE NOT double), 0)')} AS repeat_revenue
+FROM placed LEFT JOIN catalog USING (product_id) WHERE place > 1 GROUP BY order_month
+"""
+
+RETURN_RATE_CHANGE_DRIVERS_SQL = f"""
+WITH {_GROUPS.lstrip()},
+counts AS (
+  SELECT strftime(order_date, '%Y-%m') AS month, payment_method, city_tier, count(*) AS n, 100.0::DOUBLE * sum(returned) AS r
+  FROM kept JOIN {_DISTINCT_SHOPPERS} s USING (customer_id)
+  WHERE payment_method IS NOT NULL AND returned IS NOT NULL AND city_tier IS NOT NULL GROUP BY ALL
+),
+months AS (SELECT month, lag(month) OVER (ORDER BY month) AS before, sum(n) AS n, sum(r) AS r FROM counts GROUP BY month),
+segments AS (SELECT DISTINCT m.month, m.before, c.payment_method, c.city_tier
+             FROM months m JOIN counts c ON c.month IN (m.month, m.before) WHERE m.before IS NOT NULL),
+shares AS (
+  SELECT g.*, coalesce(b.n, 0) AS orders, coalesce(a.n, 0) / m0.n AS s0, coalesce(b.n, 0) / m1.n AS s1,
+         coalesce(a.r / a.n, b.r / b.n) AS r0, coalesce(b.r / b.n, a.r / a.n) AS r1, m0.r / m0.n AS t0, m1.r / m1.n AS t1
+  FROM segments g JOIN months m1 ON m1.month = g.month JOIN months m0 ON m0.month = g.before
+  LEFT JOIN counts a ON a.month = g.before AND a.payment_method = g.payment_method AND a.city_tier = g.city_tier
+  LEFT JOIN counts b ON b.month = g.month AND b.payment_method = g.payment_method AND b.city_tier = g.city_tier
+)
+SELECT month AS order_month, payment_method, city_tier, before AS compared_month, CAST(orders AS BIGINT) AS orders,
+       round((s0 + s1) / 2 * (r1 - r0), 4) AS rate_effect, round((s1 - s0) * (r0 + r1 - t0 - t1) / 2, 4) AS mix_effect
+FROM shares
+"""

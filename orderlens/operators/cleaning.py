@@ -156,19 +156,19 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     return impute_orders(dedupe_orders(orders))
 
 
-def null_counts_by_stage(orders: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+def null_counts_by_stage(orders: DataFrame, kept: DataFrame | None = None, count: str | None = None) -> DataFrame:
     """NULL discount and rating counts as landed, after dedupe and after imputing.
 
-    ``kept`` may be a stored table of the deduplicated orders.
+    ``kept`` may be a stored table of the deduplicated orders, or of their
+    values with the number of like orders in the column ``count``.
     """
     kept = dedupe_orders(orders) if kept is None else kept
-    imputed = impute_orders(kept)
+    imputed = impute_orders(kept, kept.agg(F.percentile("rating", 0.5, F.col(count))).scalar() if count else None)
 
     def stage(df: DataFrame, name: str) -> DataFrame:
-        counts = df.agg(
-            F.count_if(F.col("discount_pct").isNull()).alias("discount_pct"),
-            F.count_if(F.col("rating").isNull()).alias("rating"),
-        )
+        each = F.col(count) if count in df.columns else F.lit(1)
+        missing = lambda c: F.coalesce(F.sum(F.when(F.col(c).isNull(), each)), F.lit(0)).cast("bigint").alias(c)
+        counts = df.agg(missing("discount_pct"), missing("rating"))
         return (counts.unpivot([], ["discount_pct", "rating"], "column_name", "null_count")
                 .withColumn("stage", F.lit(name)))
 

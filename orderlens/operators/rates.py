@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import rate_pct
+from orderlens.functions.expressions import rate_pct, year_month
 
 FOCUS_METHOD = "COD"
 CARD_METHOD = "CARD"
@@ -115,7 +115,8 @@ def highest_risk_segment_by_city(enriched: DataFrame) -> DataFrame:
     """Per city: the method with the top rounded rate and the city's COD verdict.
 
     One aggregate over the (city, method) rates gives both the winner
-    (``min_by`` over (-rate, method)) and the COD comparison.
+    (``min_by`` over (-rate, method)) and the COD comparison. A city without any
+    known ``returned`` has NULL in all of them.
     """
     rates = return_rates(enriched, ["city", "payment_method"])
     rate = F.col("return_rate_pct")
@@ -126,9 +127,8 @@ def highest_risk_segment_by_city(enriched: DataFrame) -> DataFrame:
         best.alias("best"),
         F.max(F.when(is_cod, rate)).alias("cod"),
         F.max(F.when(~is_cod, rate)).alias("other"))
-    return (out.filter(F.col("best").isNotNull())
-            .select("city", "best.payment_method", "best.return_rate_pct", "best.order_count",
-                    _verdict(F.col("cod"), F.col("other")).alias("cod_verdict")))
+    return out.select("city", "best.payment_method", "best.return_rate_pct", "best.order_count",
+                      _verdict(F.col("cod"), F.col("other")).alias("cod_verdict"))
 
 
 def cod_hypothesis_by_segment(enriched: DataFrame,
@@ -161,3 +161,33 @@ def return_rate_series(rates: DataFrame, focus: str = FOCUS_METHOD) -> DataFrame
         F.when(F.col("return_rate_pct").isNotNull(),
                F.format_string("%.1f%%", F.col("return_rate_pct"))).alias("label"),
         (F.col("payment_method") == F.lit(focus)).alias("is_focus"))
+
+
+def return_rate_changes(enriched: DataFrame, segment: tuple[str, ...] = ("payment_method", "city_tier")) -> DataFrame:
+    """Why the return rate changed from one order month with orders to the next.
+
+    Per month and segment with orders in either month: ``rate_effect`` (the
+    segment returns more) and ``mix_effect`` (it makes up more of the orders), in
+    percentage points. Before rounding, a month's effects add up to its change.
+    """
+    keys = list(segment)
+    known = enriched.filter(F.greatest(*[F.col(c).isNull() for c in (*keys, "returned")]) == F.lit(False))
+    counts = known.groupBy(year_month("order_date").alias("order_month"), *keys).agg(
+        F.count(F.lit(1)).alias("n"), (F.lit(100.0) * F.sum("returned")).alias("r"))
+    months = counts.groupBy("order_month").agg(F.sum("n").alias("all_n"), F.sum("r").alias("all_r"))
+    # One row per month, so the window is small.
+    order = Window.orderBy("order_month")
+    steps = months.select("order_month", *[F.lag(c).over(order).alias(name) for c, name in (
+        ("order_month", "compared_month"), ("all_n", "old_n"), ("all_r", "old_r"))], "all_n", "all_r").filter("compared_month is not null")
+    now = counts.join(steps, "order_month").select("order_month", *keys, F.col("n").alias("n1"), F.col("r").alias("r1"))
+    then = counts.withColumnRenamed("order_month", "compared_month").join(steps, "compared_month").select(
+        "order_month", *keys, F.col("n").alias("n0"), F.col("r").alias("r0"))
+    both = now.join(then, ["order_month", *keys], "full").join(steps, "order_month")
+    n0, n1 = (F.coalesce(c, F.lit(0)) for c in ("n0", "n1"))
+    s0, s1 = n0 / F.col("old_n"), n1 / F.col("all_n")
+    rate0, rate1 = F.col("r0") / F.col("n0"), F.col("r1") / F.col("n1")
+    rate0, rate1 = F.coalesce(rate0, rate1), F.coalesce(rate1, rate0)
+    overall = F.col("old_r") / F.col("old_n") + F.col("all_r") / F.col("all_n")
+    return both.select("order_month", *keys, "compared_month", n1.cast("bigint").alias("orders"),
+                       F.round((s0 + s1) / 2 * (rate1 - rate0), 4).alias("rate_effect"),
+                       F.round((s1 - s0) * (rate0 + rate1 - overall) / 2, 4).alias("mix_effect"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import figure_needle, normalize_text, order_value, rate_pct
@@ -192,3 +194,13 @@ def test_a_method_without_a_rate_has_no_label(spark):
     series = rates.return_rate_series(spark.createDataFrame(
         [("COD", 12.5), ("UPI", None)], "payment_method string, return_rate_pct double"))
     assert {r["payment_method"]: r["label"] for r in series.collect()} == {"COD": "12.5%", "UPI": None}
+
+
+def test_correlation_of_counted_rows(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice([None, 1.0, 2.5]), rng.choice([None, 0, 1]), 7) for _ in range(300)]
+    df = spark.createDataFrame(rows, "a double, b int, c int")
+    found = [{(r["col_a"], r["col_b"]): r["r"] for r in table.collect()}
+             for table in (correlation.correlation_matrix(df, ("a", "b", "c")),
+                           correlation.correlation_matrix(df.groupBy("a", "b", "c").count(), ("a", "b", "c"), "count"))]
+    assert found[0]["a", "c"] is None and found[0] == pytest.approx(found[1])
