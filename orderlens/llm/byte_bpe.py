@@ -24,7 +24,6 @@ from functools import lru_cache
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +35,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Encoded words are remembered up to this many, then forgotten and encoded anew when met again.
 REMEMBERED_WORDS = 200_000
 # Texts are encoded in blocks of about this many characters, which bounds the memory of their words.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -258,11 +257,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that its ``ids`` stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
-    @F.pandas_udf("binary")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = shared.value.__getitem__
         for batch in batches:
-            yield pd.Series([b"".join(map(token, np.frombuffer(ids, dtype="<u4").tolist()))
-                             for ids in batch], dtype=object)
+            yield pa.array([b"".join(map(token, np.frombuffer(ids.as_py(), dtype="<u4").tolist()))
+                            for ids in batch], pa.binary())
 
     return encoded.withColumn("decoded", run("ids"))
