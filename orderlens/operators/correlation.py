@@ -26,15 +26,11 @@ def _pair_stats(df: DataFrame, cols: tuple[str, ...], count: str | None = None)
     for i, a in enumerate(cols):
         for b in cols[i:]:
             x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            if count:
-                n = F.when(x.isNotNull() & y.isNotNull(), F.col(count)).cast("double")
-                total = lambda v, n=n: F.sum(n * v)
-                around = lambda v, w, n=n, total=total: total(v * w) - F.try_divide(total(v) * total(w), F.sum(n))
-                aggs += [around(x, y).alias(f"sxy_{a}_{b}"), around(x, x).alias(f"sxx_{a}_{b}"), around(y, y).alias(f"syy_{a}_{b}")]
-                continue
-            aggs += [F.regr_sxy(y, x).alias(f"sxy_{a}_{b}"),
-                     F.regr_sxx(y, x).alias(f"sxx_{a}_{b}"),
-                     F.regr_syy(y, x).alias(f"syy_{a}_{b}")]
+            n = F.when(x.isNotNull() & y.isNotNull(), F.col(count) if count else F.lit(1)).cast("double")
+            # Plain sums of such small numbers are exact, so a constant column has exactly no spread.
+            total = lambda v, n=n: F.sum(n * v)
+            around = lambda v, w, n=n, total=total: total(v * w) - F.try_divide(total(v) * total(w), F.sum(n))
+            aggs += [around(x, y).alias(f"sxy_{a}_{b}"), around(x, x).alias(f"sxx_{a}_{b}"), around(y, y).alias(f"syy_{a}_{b}")]
     return df.agg(*aggs)
 
 
