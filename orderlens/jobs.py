@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import order_value
 from orderlens.operators import (
+    baskets,
     cleaning,
     cohorts,
     correlation,
+    demand,
     joins,
     outliers,
     quality,
@@ -32,10 +34,10 @@ from orderlens.operators import (
 )
 from orderlens.operators.risk_model import return_risk_scores
 from orderlens.plans import findings as findings_plan
-from orderlens.plans import invented_figures, narrative
+from orderlens.plans import history, invented_figures, layers, narrative
 from orderlens.session import checkpoint_root, materialize, new_run_dir
-from orderlens.sources import csv_lines, csv_types, order_load, stores, warehouse
-from orderlens.sources.tables import (CUSTOMERS_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA, conform, load_shop,
+from orderlens.sources import csv_lines, csv_types, order_changes, order_load, stores, warehouse
+from orderlens.sources.tables import (CUSTOMERS_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA, ShopTables, conform, load_shop,
                                       read_saved_csv, read_table, save_as_csv)
 
 
@@ -126,6 +128,14 @@ def landing_column_types(spark: SparkSession, folder: str) -> DataFrame:
     return types
 
 
+def nightly_change_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly changes applied to the stored orders; the months that each night restated."""
+    orders, _, products = _shop(spark, folder)
+    store = new_run_dir(spark, "changed-orders")
+    order_changes.create_change_store(spark, store, orders)
+    return order_changes.apply_order_changes(spark, store, read_table(spark, folder, "order_batches"), products)
+
+
 def loyalty_tier_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with loyalty_tier recomputed, stored again at a new location."""
     customers = read_table(spark, folder, "shoppers")
@@ -431,6 +441,20 @@ def product_return_losses(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.product_return_losses(cleaning.dedupe_orders(orders), products)
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that the same customers buy, against chance."""
+    orders, _, products = _shop(spark, folder)
+    return baskets.products_bought_together(orders, products)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of every product in the coming twelve months, bulk orders set aside."""
+    orders, _, products = _shop(spark, folder)
+    counts = materialize(trends.order_counts(cleaning.dedupe_orders(orders)), name="order-counts")
+    units = materialize(demand.monthly_units(counts, products), name="monthly-units")
+    return demand.demand_forecast(units, orders.agg(F.max("order_date")).scalar())
+
+
 # Return rates -------------------------------------------------------------------------
 
 
@@ -574,9 +598,35 @@ def findings_from_csv_files(spark: SparkSession, folder: str) -> DataFrame:
                           read_saved_csv(spark, f"{run}/products", PRODUCTS_SCHEMA))
 
 
-def _shop_findings(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def findings_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The findings record as each month's end would have shown it, stored as JSON lines."""
+    orders, customers, products = _shop(spark, folder)
+    found = history.findings_history(orders, products, customers, _store)
+    path = f"{new_run_dir(spark, 'findings-history')}/findings"
+    stores.write_findings(found, path)
+    return spark.read.schema(found.schema).json(path)
+
+
+def three_layer_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Store, raw reports, analysis and narrative, each from what the one before saved; do their figures agree?"""
+    landed = load_shop(spark, folder)
+    run = new_run_dir(spark, "three_layers")
+    database = run.rsplit("/", 1)[1].replace("-", "_")
+    warehouse.reload_warehouse(spark, database, f"{run}/store", landed.orders, landed.customers, landed.products)
+    stored = ShopTables(*[conform(spark.table(f"`{database}`.`{table}`"), schema) for table, schema in (
+        ("orders", ORDERS_SCHEMA), ("customers", CUSTOMERS_SCHEMA), ("products", PRODUCTS_SCHEMA))])
+    reports.raw_order_reports(stored.orders, stored.customers, stored.products).write.parquet(f"{run}/raw_reports")
+    found = _shop_findings(stored.orders, stored.customers, stored.products, run)
+    narrative.render_narratives(found, []).write.text(f"{run}/narrative")
+    return layers.layer_checks(landed, layers.SavedLayers(
+        stored, spark.read.parquet(f"{run}/raw_reports"), spark.read.parquet(f"{run}/clean_orders"),
+        spark.read.parquet(f"{run}/dropped_duplicates"), found, stores.read_text_narratives(spark, f"{run}/narrative")))
+
+
+def _shop_findings(orders: DataFrame, customers: DataFrame, products: DataFrame, run: str | None = None) -> DataFrame:
+    """The shop's findings record, stored under ``run`` with the clean and the dropped orders."""
     spark = orders.sparkSession
-    run = new_run_dir(spark, "order-findings")
+    run = run or new_run_dir(spark, "order-findings")
     groups = _stored_groups(orders)
     kept = cleaning.kept_from_groups(groups)
     cleaning.impute_orders(kept).write.parquet(f"{run}/clean_orders")

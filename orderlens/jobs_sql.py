@@ -707,3 +707,46 @@ SELECT month AS order_month, payment_method, city_tier, before AS compared_month
        round((s0 + s1) / 2 * (r1 - r0), 4) AS rate_effect, round((s1 - s0) * (r0 + r1 - t0 - t1) / 2, 4) AS mix_effect
 FROM shares
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH bought AS (SELECT DISTINCT customer_id, product_id FROM shop_orders JOIN catalog USING (product_id) WHERE customer_id IS NOT NULL),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS customers_both
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id < b.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, a.n AS customers_a, b.n AS customers_b, customers_both,
+       customers_both * (SELECT count(DISTINCT customer_id) FROM bought)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN buyers a ON a.product_id = product_a JOIN buyers b ON b.product_id = product_b
+"""
+
+_ORDER_FIELDS = ("order_id, customer_id, product_id, order_date, quantity, discount_pct, payment_method, "
+                 "rating, returned")
+
+# Every night's whole store, and what differs from the night before.
+NIGHTLY_CHANGE_LOAD_SQL = f"""
+WITH once AS (SELECT DISTINCT {_ORDER_FIELDS} FROM shop_orders),
+nights AS (SELECT batch_date, row_number() OVER (ORDER BY batch_date) AS night FROM (SELECT DISTINCT batch_date FROM order_batches)),
+newest AS (
+  SELECT * FROM nights n JOIN order_batches b ON b.batch_date <= n.batch_date
+  QUALIFY row_number() OVER (PARTITION BY night, order_id ORDER BY changed_at DESC, change_id DESC) = 1
+),
+states AS (
+  SELECT 0 AS night, * FROM once
+  UNION ALL SELECT night, once.* FROM nights CROSS JOIN once WHERE (night, order_id) NOT IN (SELECT night, order_id FROM newest)
+  UNION ALL SELECT night, {_ORDER_FIELDS} FROM newest WHERE change_type <> 'cancel'
+),
+nexts AS (SELECT night + 1 AS night, * EXCLUDE (night) FROM states),
+touched AS (
+  SELECT DISTINCT night, strftime(order_date, '%Y-%m') AS order_month
+  FROM ((SELECT * FROM states EXCEPT SELECT * FROM nexts) UNION ALL (SELECT * FROM nexts EXCEPT SELECT * FROM states))
+),
+totals AS (
+  SELECT night, strftime(order_date, '%Y-%m') AS order_month, count(*) AS n, sum(coalesce({_VALUE}, 0)) AS v
+  FROM states LEFT JOIN catalog USING (product_id) GROUP BY ALL
+)
+SELECT batch_date, order_month, coalesce(b.n, 0) AS orders_before, coalesce(a.n, 0) AS orders_after,
+       {_money('coalesce(b.v, 0)')} AS revenue_before, {_money('coalesce(a.v, 0)')} AS revenue_after
+FROM touched t JOIN nights USING (night)
+LEFT JOIN totals a USING (night, order_month) LEFT JOIN totals b ON b.night = t.night - 1 AND b.order_month = t.order_month
+"""

@@ -27,15 +27,17 @@ def _fences(q1, q3, k: float) -> list:
 
 
 def iqr_fences(df: DataFrame, col: str = "quantity", k: float = DEFAULT_K,
-               count: str | None = None) -> DataFrame:
+               count: str | None = None, by: list[str] | None = None) -> DataFrame:
     """One row: interpolated q1, q3, iqr and fences q1 - k iqr, q3 + k iqr.
 
-    ``count`` may name a column with how many orders each row stands for.
+    ``count`` may name a column with how many orders each row stands for,
+    ``by`` columns that each get fences of their own.
     """
+    by = by or []
     frequency = F.lit(1) if count is None else F.col(count)
-    qs = df.agg(F.percentile(F.col(col).cast("double"), [0.25, 0.75], frequency).alias("qs"))
+    qs = df.groupBy(*by).agg(F.percentile(F.col(col).cast("double"), [0.25, 0.75], frequency).alias("qs"))
     q1, q3 = F.col("qs")[0], F.col("qs")[1]
-    return qs.select(*_fences(q1, q3, k))
+    return qs.select(*by, *_fences(q1, q3, k))
 
 
 def approx_iqr_fences(df: DataFrame, col: str = "quantity", k: float = DEFAULT_K,

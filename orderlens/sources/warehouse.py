@@ -113,22 +113,24 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 MONTH = "order_month"  # partition column of an order store
 
 
-def _with_month(orders: DataFrame) -> DataFrame:
+def with_month(orders: DataFrame) -> DataFrame:
+    """Orders with the partition column of an order store."""
     return orders.withColumn(MONTH, F.coalesce(year_month("order_date"), F.lit("none")))
 
 
-def _read_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """An order store with its months; rows without an order id only keep a month's folder."""
     return spark.read.schema(StructType([*schema.fields, StructField(MONTH, StringType())])).parquet(path)
 
 
 def create_order_store(spark: SparkSession, path: str, schema: StructType) -> None:
     """An empty order store at a new path, with a folder per order month to come."""
-    _with_month(spark.createDataFrame([], schema)).write.partitionBy(MONTH).parquet(path)
+    with_month(spark.createDataFrame([], schema)).write.partitionBy(MONTH).parquet(path)
 
 
 def read_order_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The stored orders, one row per order id."""
-    return _read_months(spark, path, schema).filter("order_id is not null").drop(MONTH)
+    return read_months(spark, path, schema).filter("order_id is not null").drop(MONTH)
 
 
 def merge_orders(spark: SparkSession, path: str, batch: DataFrame, version: str = "loaded_at") -> list[str]:
@@ -142,22 +144,27 @@ def merge_orders(spark: SparkSession, path: str, batch: DataFrame, version: str
     """
     schema = batch.schema
     newest = F.min_by(F.struct(*schema.names), F.struct(-F.unix_micros(version), F.struct(*schema.names)))
-    latest = materialize(_with_month(batch.filter("order_id is not null").groupBy("order_id").agg(
+    latest = materialize(with_month(batch.filter("order_id is not null").groupBy("order_id").agg(
         newest.alias("row")).select("row.*")), name="merge-batch")
-    stored = _read_months(spark, path, schema)
+    stored = read_months(spark, path, schema)
     met = stored.select("order_id", F.col(version).alias("old_version"), F.col(MONTH).alias("old_month")).join(
         latest.select("order_id"), "order_id", "left_semi")
     later = F.col("old_month").isNull() | (F.col(version) > F.col("old_version"))
     changes = materialize(latest.join(met, "order_id", "left").filter(F.coalesce(later, F.lit(False))), name="merge-changes")
     months = sorted(r[0] for r in changes.select(F.explode(F.array_compact(F.array(MONTH, "old_month")))).distinct().collect())
+    rewrite_months(spark, path, stored, months, changes.select("order_id"), changes.drop("old_version", "old_month"))
+    return months
+
+
+def rewrite_months(spark: SparkSession, path: str, stored: DataFrame, months: list[str],
+                   replaced: DataFrame, rows: DataFrame) -> None:
+    """Write ``months`` of the store at ``path`` again: without the order ids ``replaced``, and with ``rows``."""
     if not months:
-        return months
-    kept = stored.filter(F.col(MONTH).isin(months)).join(changes.select("order_id"), "order_id", "left_anti").filter(
-        "order_id is not null")
+        return
+    kept = stored.filter(F.col(MONTH).isin(months)).join(replaced, "order_id", "left_anti").filter("order_id is not null")
     # A row without an id keeps a month's folder in the overwrite when its last order has moved away.
     marks = spark.createDataFrame([(m,) for m in months], f"{MONTH} string")
-    rows = kept.unionByName(changes.drop("old_version", "old_month")).unionByName(marks, allowMissingColumns=True)
+    new = kept.unionByName(rows).unionByName(marks, allowMissingColumns=True)
     # Stored before the months that it was read from are replaced.
-    (materialize(rows, name="merged-months").hint("rebalance", MONTH)  # splits busy months, joins quiet ones
+    (materialize(new, name="merged-months").hint("rebalance", MONTH)  # splits busy months, joins quiet ones
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
-    return months

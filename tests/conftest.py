@@ -15,7 +15,7 @@ import pytest
 
 from orderlens.session import build_session
 
-TABLES = ("shop_orders", "shoppers", "catalog", "order_csv_lines", "model_replies")
+TABLES = ("shop_orders", "shoppers", "catalog", "order_csv_lines", "order_batches", "model_replies")
 
 
 @pytest.fixture(scope="session")
