@@ -134,26 +134,35 @@ def read_order_store(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 def merge_orders(spark: SparkSession, path: str, batch: DataFrame, version: str = "loaded_at") -> list[str]:
-    """Upsert ``batch`` into the store at ``path`` by ``order_id``; returns the months rewritten.
+    """Upsert ``batch`` into the store at ``path`` by ``order_id``; returns the months written.
 
     A new id is inserted; a known one is replaced only by a strictly later
     ``version``. Copies within the batch collapse to the latest (of equal ones the
     smallest row), and rows without an id are left out, so running a batch again
-    changes nothing. Only months that gain, lose or change an order are written;
-    of the others, no more than ids, versions and months are read.
+    changes nothing. New orders are added to their months as further files. Only months that lose
+    or change an order are written again; of the others, no more than ids, versions and months are read.
     """
     schema = batch.schema
-    newest = F.min_by(F.struct(*schema.names), F.struct(-F.unix_micros(version), F.struct(*schema.names)))
-    latest = materialize(with_month(batch.filter("order_id is not null").groupBy("order_id").agg(
-        newest.alias("row")).select("row.*")), name="merge-batch")
-    stored = read_months(spark, path, schema)
-    met = stored.select("order_id", F.col(version).alias("old_version"), F.col(MONTH).alias("old_month")).join(
-        latest.select("order_id"), "order_id", "left_semi")
+    others = [c for c in schema.names if c not in ("order_id", version)]
+    latest = with_month(batch.filter("order_id is not null").groupBy("order_id").agg(
+        F.min(F.struct((-F.unix_micros(version)).alias("age"), *others)).alias("row")).select(
+        *[F.timestamp_micros(-F.col("row.age")).alias(c) if c == version else c if c == "order_id" else f"row.{c}" for c in schema.names]))
+    met = read_months(spark, path, schema).filter("order_id is not null").select(
+        "order_id", F.col(version).alias("old_version"), F.col(MONTH).alias("old_month"))
     later = F.col("old_month").isNull() | (F.col(version) > F.col("old_version"))
-    changes = materialize(latest.join(met, "order_id", "left").filter(F.coalesce(later, F.lit(False))), name="merge-changes")
-    months = sorted(r[0] for r in changes.select(F.explode(F.array_compact(F.array(MONTH, "old_month")))).distinct().collect())
-    rewrite_months(spark, path, stored, months, changes.select("order_id"), changes.drop("old_version", "old_month"))
-    return months
+    changes = latest.join(met, "order_id", "left").filter(F.coalesce(later, F.lit(False))).persist()
+    try:
+        touched = changes.select(MONTH, "old_month").distinct().collect()
+        # Added first: the changes were found in files that the second step replaces.
+        if any(r["old_month"] is None for r in touched):
+            (changes.filter(F.col("old_month").isNull()).drop("old_version", "old_month")
+             .write.mode("append").partitionBy(MONTH).parquet(path))
+        replaced = changes.filter(F.col("old_month").isNotNull())
+        rewrite_months(spark, path, read_months(spark, path, schema), sorted({m for r in touched if r["old_month"] for m in r}),
+                       replaced.select("order_id"), replaced.drop("old_version", "old_month"))
+    finally:
+        changes.unpersist()
+    return sorted({m for r in touched for m in r if m})
 
 
 def rewrite_months(spark: SparkSession, path: str, stored: DataFrame, months: list[str],

@@ -169,6 +169,18 @@ def test_merge_rewrites_only_touched_months(spark):
     assert current() == want and _files(store) == after
 
 
+def test_new_orders_leave_the_files_of_their_month(spark, data_dir):
+    orders = read_table(spark, f"{data_dir}/sf0.001", "shop_orders").filter("order_date < '2024-02-01'")
+    early = F.col("loaded_at") < F.lit("2024-01-20").cast("timestamp")
+    store = _run_dir(spark, "merge-new") + "/orders"
+    warehouse.create_order_store(spark, store, orders.schema)
+    warehouse.merge_orders(spark, store, orders.filter(early))
+    before = _files(store)["order_month=2024-01"]
+    assert warehouse.merge_orders(spark, store, orders.filter(~early)) == ["2024-01"]
+    assert set(before) < set(_files(store)["order_month=2024-01"])
+    assert rows(warehouse.read_order_store(spark, store, orders.schema)) == rows(orders.distinct())
+
+
 def test_stream_ingest_survives_a_restart(spark, data_dir):
     orders = read_table(spark, f"{data_dir}/sf0.001", "shop_orders")
     run = _run_dir(spark, "stream")
