@@ -11,8 +11,8 @@ micro-batch that is replayed after a failure writes nothing twice.
   every double-submitted order, naming the order it repeats. Within a
   micro-batch the first row per key is one grouped ``min`` (map-side
   pre-aggregated); across batches the stored clean table is the keyed
-  state: a batch anti-joins against it, reading only the partitions of the
-  order months that the batch holds. Replaying a batch finds its rows already stored and adds none.
+  state. Of it, only the order months that the batch holds are read, and only
+  rows whose key has the hash of one in the batch are compared in full. Replaying a batch finds its rows already stored and adds none.
 * ``start_running_aggregate``: a streaming ``groupBy`` in update mode (state
   per month or per method, so it stays small); each batch appends its
   updated rows tagged with the batch id, and ``read_running_aggregate``
@@ -30,11 +30,10 @@ from pyspark.sql.types import StructType
 
 from orderlens.functions.expressions import normalize_text, order_value, rate_pct, round_money
 from orderlens.operators.cleaning import NATURAL_KEY, ORDER_COLUMNS
+from orderlens.session import materialize
 from orderlens.sources.tables import ORDERS_SCHEMA
 
 PARTITION = "order_month"
-# At most this many files per month and micro-batch.
-MONTH_FILES = 4
 
 
 def read_order_stream(spark: SparkSession, source: str, schema: StructType = ORDERS_SCHEMA,
@@ -74,55 +73,61 @@ ALERT_COLUMNS = [f.name for f in ALERT_SCHEMA.fields if f.name != PARTITION]
 
 
 def clean_batch(batch: DataFrame, clean_path: str, alerts_path: str) -> None:
-    """Fold one micro-batch into the clean table and the alert table."""
+    """Fold one micro-batch into the clean table and the alert table.
+
+    Appends the first order of every new key, then alerts for the orders that repeat one.
+    """
     spark = batch.sparkSession
-    rows = (batch.withColumn("payment_method", normalize_text("payment_method"))
-            .withColumn(PARTITION, F.date_format("order_date", "yyyy-MM")))
-    # Replayed copies share order_id; keep one row per order id. Both
-    # outputs read this micro-batch table, so it is kept for the batch.
-    orders = (rows.groupBy("order_id")
-              .agg(F.min(F.struct("loaded_at", *[c for c in ORDER_COLUMNS if c != "loaded_at"],
-                                  PARTITION)).alias("r"))
-              .select("r.*")
-              .persist())
+    orders = (batch.withColumn("payment_method", normalize_text("payment_method"))
+              .withColumn(PARTITION, F.date_format("order_date", "yyyy-MM")))
+    # A few dozen months at most, given to the scans as literals so that they list only those partitions.
+    months = [r[0] for r in orders.select(PARTITION).distinct().collect()]
+    touched = F.col(PARTITION).isin(months)
+
+    order = F.struct("loaded_at", "order_id")
+    groups = orders.groupBy(*NATURAL_KEY, PARTITION).agg(
+        F.min(order).alias("first"), F.max(order).alias("last"), F.count(F.lit(1)).alias("group_rows"))
+    known = _stored_firsts(orders, _read_if_present(spark, clean_path, CLEAN_SCHEMA).filter(touched))
+    stored = F.when(F.col("s.order_id").isNotNull(), F.struct("s.loaded_at", "s.order_id"))
+    groups = (groups.alias("b").join(known.alias("s"), _key_match("b", "s"), "left")
+              .select("b.*", stored.alias("stored")).persist())
     try:
-        _fold_batch(spark, orders, clean_path, alerts_path)
+        (groups.filter(F.col("stored").isNull()).select(*NATURAL_KEY, PARTITION, "first.*").select(*ORDER_COLUMNS, PARTITION)
+         .write.mode("append").partitionBy(PARTITION).parquet(clean_path))
+        seen = _read_if_present(spark, alerts_path, ALERT_SCHEMA).filter(touched).select("order_id", PARTITION)
+        (_repeats(orders, groups).join(seen, ["order_id", PARTITION], "left_anti")
+         .write.mode("append").partitionBy(PARTITION).parquet(alerts_path))
     finally:
-        orders.unpersist()
+        groups.unpersist()
 
 
-def _fold_batch(spark: SparkSession, orders: DataFrame, clean_path: str, alerts_path: str) -> None:
-    """Append the batch's new first orders, then alerts for the orders that repeat one."""
-    firsts = (orders.groupBy(*NATURAL_KEY, PARTITION)
-              .agg(F.min(F.struct("loaded_at", "order_id")).alias("f"))
-              .select(*NATURAL_KEY, PARTITION, F.col("f.order_id").alias("order_id"),
-                      F.col("f.loaded_at").alias("loaded_at")))
+def _stored_firsts(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``stored`` whose natural key may be in ``orders``; others only by a hash collision.
 
-    # A few dozen months at most, given to the scans as literals so that they list only those partitions.
-    months = [r[0] for r in orders.select(PARTITION).distinct().collect()]
-    touched = F.col(PARTITION).isin(months)
+    Orders are seldom repeated in a later batch, so hashes are matched first. What they
+    leave is stored, so that its measured size decides how it is joined.
+    """
+    key = F.xxhash64(PARTITION, *NATURAL_KEY).alias("key")
+    met = materialize(stored.select(key).join(orders.select(key), "key", "left_semi").distinct(), name="met-keys")
+    return materialize(stored.withColumn("key", key).join(met, "key", "left_semi").drop("key"), name="met-orders")
 
-    stored = _read_if_present(spark, clean_path, CLEAN_SCHEMA).filter(touched)
-    new_firsts = (firsts.alias("b").join(stored.alias("s"), _key_match("b", "s"), "left_anti")
-                  .select(*ORDER_COLUMNS, PARTITION))
-    # Gathered by month, so that a batch adds few files to each partition.
-    new_firsts.repartition(PARTITION, F.pmod(F.hash("order_id"), F.lit(MONTH_FILES))).write.mode("append").partitionBy(PARTITION).parquet(clean_path)
-
-    # The first order of every key in this batch, now that the table holds it.
-    stored = _read_if_present(spark, clean_path, CLEAN_SCHEMA).filter(touched)
-    first_of = (orders.alias("o")
-                .join(stored.alias("s"), _key_match("o", "s"), "inner")
-                .filter(F.col("o.order_id") != F.col("s.order_id"))
-                .select(F.col("o.order_id").alias("order_id"),
-                        F.col("s.order_id").alias("first_order_id"),
-                        F.col("o.customer_id").alias("customer_id"),
-                        F.col("o.order_date").alias("order_date"),
-                        F.col("o.loaded_at").alias("loaded_at"),
-                        F.col("s.loaded_at").alias("first_loaded_at"),
-                        F.col(f"o.{PARTITION}").alias(PARTITION)))
-    seen = _read_if_present(spark, alerts_path, ALERT_SCHEMA).filter(touched).select("order_id", PARTITION)
-    new_alerts = first_of.join(seen, ["order_id", PARTITION], "left_anti")
-    new_alerts.write.mode("append").partitionBy(PARTITION).parquet(alerts_path)
+
+def _repeats(orders: DataFrame, groups: DataFrame) -> DataFrame:
+    """An alert for every order that repeats its key's first one.
+
+    One or two orders of a key stand in its group; larger groups, which are few, are looked up in ``orders``.
+    """
+    groups = (groups.filter((F.col("group_rows") > 1) | F.col("stored").isNotNull())
+              .withColumn("origin", F.coalesce("stored", "first")))
+    few = groups.filter(F.col("group_rows") <= 2).select(
+        "customer_id", "order_date", PARTITION, "origin", F.inline(F.array("first", "last")))
+    larger = materialize(groups.filter(F.col("group_rows") > 2).select(*NATURAL_KEY, PARTITION, "origin"), name="larger-groups")
+    many = (orders.alias("o").join(larger.alias("g"), _key_match("o", "g"))
+            .select("o.customer_id", "o.order_date", f"o.{PARTITION}", "g.origin", "o.loaded_at", "o.order_id"))
+    return (few.unionByName(many).filter(F.col("order_id") != F.col("origin.order_id"))
+            .select("order_id", F.col("origin.order_id").alias("first_order_id"), "customer_id", "order_date",
+                    "loaded_at", F.col("origin.loaded_at").alias("first_loaded_at"), PARTITION)
+            .dropDuplicates(["order_id", PARTITION]))
 
 
 def start_clean_ingest(spark: SparkSession, source: str, clean_path: str, alerts_path: str,

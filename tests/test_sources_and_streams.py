@@ -181,6 +181,13 @@ def test_new_orders_leave_the_files_of_their_month(spark, data_dir):
     assert rows(warehouse.read_order_store(spark, store, orders.schema)) == rows(orders.distinct())
 
 
+def test_a_batch_meets_only_the_stored_orders_of_its_keys(spark, data_dir):
+    orders = (cleaning.dedupe_orders(read_table(spark, f"{data_dir}/sf0.001", "shop_orders"))
+              .withColumn(orders_stream.PARTITION, F.date_format("order_date", "yyyy-MM")))
+    batch = orders.filter("order_id like '%7'")
+    assert rows(orders_stream._stored_firsts(batch, orders)) == rows(batch)
+
+
 def test_stream_ingest_survives_a_restart(spark, data_dir):
     orders = read_table(spark, f"{data_dir}/sf0.001", "shop_orders")
     run = _run_dir(spark, "stream")
