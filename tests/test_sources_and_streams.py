@@ -188,6 +188,19 @@ def test_a_batch_meets_only_the_stored_orders_of_its_keys(spark, data_dir):
     assert rows(orders_stream._stored_firsts(batch, orders)) == rows(batch)
 
 
+def test_orders_repeated_many_times_and_later_are_all_alerted(spark):
+    def batch(*ids: int):
+        return spark.createDataFrame([(f"O{i}", "C1", "P1", dt.date(2025, 1, 9), 1, None, " card" if i % 2 else "CARD", 4, 0,
+                                       dt.datetime(2025, 1, 9, 0, i)) for i in ids], ORDERS_SCHEMA)
+
+    clean, alerts = (f"{_run_dir(spark, 'alerts')}/{name}" for name in ("clean", "alerts"))
+    for ids in ((3, 1, 2, 2, 4), (5, 5), (6, 7, 8), (1, 4, 8)):
+        orders_stream.clean_batch(batch(*ids), clean, alerts)
+    assert [r["order_id"] for r in orders_stream.read_clean_orders(spark, clean).collect()] == ["O1"]
+    got = orders_stream.read_duplicate_alerts(spark, alerts).collect()
+    assert sorted((r["order_id"], r["first_order_id"]) for r in got) == [(f"O{i}", "O1") for i in range(2, 9)]
+
+
 def test_stream_ingest_survives_a_restart(spark, data_dir):
     orders = read_table(spark, f"{data_dir}/sf0.001", "shop_orders")
     run = _run_dir(spark, "stream")
