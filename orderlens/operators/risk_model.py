@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.session import materialize
+
 CATEGORICAL = ("payment_method", "city_tier", "category")
 NUMERIC = ("discount_pct", "quantity", "rating")
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out
@@ -46,10 +48,21 @@ def risk_pipeline(reg_param: float = 0.0, max_iter: int = 50) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
+def _fit(features: DataFrame, reg_param: float) -> PipelineModel:
+    return risk_pipeline(reg_param).fit(features.filter(F.col("label").isNotNull() & (F.col("split") == "train")))
+
+
 def fit_return_risk(enriched: DataFrame, reg_param: float = 0.0) -> PipelineModel:
     """Fit the pipeline on the training split of clean orders with a known outcome."""
-    data = _features(enriched).filter(F.col("label").isNotNull() & (F.col("split") == "train"))
-    return risk_pipeline(reg_param).fit(data)
+    return _fit(_features(enriched), reg_param)
+
+
+def _score(model: PipelineModel, features: DataFrame) -> DataFrame:
+    return model.transform(features).select(
+        "order_id", *CATEGORICAL, *NUMERIC,
+        F.col("label").cast("int").alias("returned"),
+        vector_to_array("probability")[1].alias("return_probability"),
+        "split")
 
 
 def score_returns(model: PipelineModel, enriched: DataFrame) -> DataFrame:
@@ -58,14 +71,13 @@ def score_returns(model: PipelineModel, enriched: DataFrame) -> DataFrame:
     Columns: order_id, payment_method, city_tier, category, discount_pct,
     quantity, rating, returned, return_probability, split.
     """
-    scored = model.transform(_features(enriched))
-    return scored.select(
-        "order_id", *CATEGORICAL, *NUMERIC,
-        F.col("label").cast("int").alias("returned"),
-        vector_to_array("probability")[1].alias("return_probability"),
-        "split")
+    return _score(model, _features(enriched))
 
 
 def return_risk_scores(enriched: DataFrame, reg_param: float = 0.0) -> DataFrame:
-    """Fit on the training split and score every clean order."""
-    return score_returns(fit_return_risk(enriched, reg_param), enriched)
+    """Fit on the training split and score every clean order.
+
+    The features are stored once, since fitting reads them several times.
+    """
+    features = materialize(_features(enriched), name="risk-features")
+    return _score(_fit(features, reg_param), features)

@@ -62,3 +62,7 @@ def test_a_hot_customer_is_split(spark, data_dir, tmp_path):
 
 def test_tier_rates_leave_the_catalogue_alone(spark, data_dir):
     assert "category" not in _plan(jobs.segment_return_rates(spark, f"{data_dir}/sf0.001"))
+
+
+def test_return_risk_features_are_stored_once(spark, data_dir):
+    assert "risk-features" in _plan(jobs.return_risk_model(spark, f"{data_dir}/sf0.001"))
