@@ -66,3 +66,9 @@ def test_tier_rates_leave_the_catalogue_alone(spark, data_dir):
 
 def test_return_risk_features_are_stored_once(spark, data_dir):
     assert "risk-features" in _plan(jobs.return_risk_model(spark, f"{data_dir}/sf0.001"))
+
+
+def test_orders_stream_past_their_customers(spark, data_dir):
+    """No task sorts, and so holds, all orders of a customer with a large share of them."""
+    plan = _plan(jobs.enriched_orders(spark, f"{data_dir}/sf0.001"))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
