@@ -38,8 +38,12 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str, child_id: str,
 
 
 def order_orphans(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders whose customer or product reference has no parent row."""
-    return (orphan_rows(orders, customers, "customer_id", "order_id", "customer")
+    """Orders whose customer or product reference has no parent row.
+
+    Customer ids are hashed and the orders stream past them, so that a
+    customer holding a large share of the orders takes no more memory than others.
+    """
+    return (orphan_rows(orders, customers.hint("shuffle_hash"), "customer_id", "order_id", "customer")
             .unionByName(orphan_rows(orders, products, "product_id", "order_id", "product")))
 
 

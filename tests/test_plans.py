@@ -72,3 +72,8 @@ def test_orders_stream_past_their_customers(spark, data_dir):
     """No task sorts, and so holds, all orders of a customer with a large share of them."""
     plan = _plan(jobs.enriched_orders(spark, f"{data_dir}/sf0.001"))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_orders_stream_past_the_customers_that_they_refer_to(spark, data_dir):
+    plan = _plan(jobs.order_orphan_rows(spark, f"{data_dir}/sf0.001"))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
