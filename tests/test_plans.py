@@ -77,3 +77,20 @@ def test_orders_stream_past_their_customers(spark, data_dir):
 def test_orders_stream_past_the_customers_that_they_refer_to(spark, data_dir):
     plan = _plan(jobs.order_orphan_rows(spark, f"{data_dir}/sf0.001"))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_dropped_orders_of_pairs_come_from_the_stored_groups(spark, data_dir):
+    from orderlens.operators.cleaning import duplicate_orders, natural_key_groups
+
+    orders = load_shop(spark, f"{data_dir}/sf0.001").orders
+    groups = natural_key_groups(orders)
+    pairs = groups.filter("group_rows = 2").count()
+    assert pairs > 0 and duplicate_orders(orders.limit(0), groups).count() == pairs
+
+
+def test_raw_totals_of_the_shop_need_no_customers(spark, data_dir):
+    from orderlens.plans.findings import raw_facts
+
+    shop = load_shop(spark, f"{data_dir}/sf0.001")
+    for dims in ([], ["category"]):
+        assert "customer_id" not in _plan(raw_facts(shop.orders, shop.products, shop.customers, dims))
