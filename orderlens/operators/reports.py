@@ -19,6 +19,7 @@ from orderlens.operators.joins import (
     customers_without_orders,
     distinct_customers,
     star_join,
+    stored_customers,
 )
 from orderlens.session import materialize
 
@@ -127,20 +128,22 @@ def customer_page(orders: DataFrame, products: DataFrame, customers: DataFrame,
 def category_revenue(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Raw order count and revenue per category; orders of unknown customers drop out.
 
-    Orders are reduced to (customer, product) totals before the customer
-    join, so a heavy buyer costs one row per product it bought.
+    Few orders share both customer and product, so summing them first would
+    fill a task's memory with sums. They stream past the known customers and
+    are then summed per product.
     """
-    return _category_revenue(order_sums(orders), products, customers)
+    known = orders.join(stored_customers(customers), "customer_id", "inner")
+    return _per_category(order_sums(known, "product_id"), products)
 
 
-def order_sums(orders: DataFrame) -> DataFrame:
-    """Orders summed per customer and product, from which every raw report can be made.
+def order_sums(orders: DataFrame, *by: str) -> DataFrame:
+    """Orders summed per customer and product (or ``by``), from which every raw report can be made.
 
     Columns: customer_id, product_id, n (orders), rated, r (returned),
     valued (orders of known quantity) and units_value, their value at a price of 1.
     """
     value = order_value(price=F.lit(1).cast("decimal(10,2)"))
-    return orders.groupBy("customer_id", "product_id").agg(
+    return orders.groupBy(*(by or ("customer_id", "product_id"))).agg(
         F.count(F.lit(1)).alias("n"), F.count("rating").alias("rated"), F.sum("returned").alias("r"),
         F.count(value).alias("valued"), F.sum(value).alias("units_value"))
 
@@ -153,7 +156,11 @@ def _value_of(sums: DataFrame, products: DataFrame) -> DataFrame:
 
 def _category_revenue(per_pair: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     known = distinct_customers(customers).select("customer_id")
-    per_category = _value_of(per_pair.join(known, "customer_id", "inner"), products).groupBy("category").agg(
+    return _per_category(per_pair.join(known, "customer_id", "inner"), products)
+
+
+def _per_category(sums: DataFrame, products: DataFrame) -> DataFrame:
+    per_category = _value_of(sums, products).groupBy("category").agg(
         F.sum("n").alias("order_count"), F.sum("v").alias("s"))
     return (per_category.select("category", "order_count",
                                 round_money("s").alias("category_revenue"))

@@ -94,3 +94,8 @@ def test_raw_totals_of_the_shop_need_no_customers(spark, data_dir):
     shop = load_shop(spark, f"{data_dir}/sf0.001")
     for dims in ([], ["category"]):
         assert "customer_id" not in _plan(raw_facts(shop.orders, shop.products, shop.customers, dims))
+
+
+def test_category_revenue_keeps_no_sums_per_customer(spark, data_dir):
+    plan = _plan(jobs.category_revenue(spark, f"{data_dir}/sf0.001"))
+    assert "keys=[product_id" in plan and "keys=[customer_id" not in plan
