@@ -99,3 +99,12 @@ def test_raw_totals_of_the_shop_need_no_customers(spark, data_dir):
 def test_category_revenue_keeps_no_sums_per_customer(spark, data_dir):
     plan = _plan(jobs.category_revenue(spark, f"{data_dir}/sf0.001"))
     assert "keys=[product_id" in plan and "keys=[customer_id" not in plan
+
+
+def test_findings_read_the_landed_orders_once(spark, data_dir, monkeypatch):
+    from orderlens.plans import findings
+
+    monkeypatch.delattr(findings, "raw_facts")
+    plan = _plan(jobs.findings_by_customer(spark, f"{data_dir}/sf0.001"))
+    # One shuffle for the months, one for the methods; the groups' records need no other.
+    assert plan.count("Exchange hashpartitioning(customer_id") + plan.count("REPARTITION_BY_COL") <= 5
