@@ -101,6 +101,18 @@ def test_category_revenue_keeps_no_sums_per_customer(spark, data_dir):
     assert "keys=[product_id" in plan and "keys=[customer_id" not in plan
 
 
+def test_only_repeated_orders_are_sorted_into_groups(spark, data_dir, monkeypatch):
+    from orderlens.operators import cleaning
+
+    grouped = []
+    groups = cleaning.natural_key_groups
+    monkeypatch.setattr(cleaning, "natural_key_groups", lambda orders: grouped.append(orders.count()) or groups(orders))
+    shop = load_shop(spark, f"{data_dir}/sf0.001")
+    jobs.order_cleaning(spark, f"{data_dir}/sf0.001")
+    repeated = groups(shop.orders).filter("group_rows > 1").agg({"group_rows": "sum"}).first()[0]
+    assert grouped == [repeated] and 0 < repeated < shop.orders.count() / 2
+
+
 def test_findings_read_the_landed_orders_once(spark, data_dir, monkeypatch):
     from orderlens.plans import findings
 
