@@ -120,3 +120,11 @@ def test_findings_read_the_landed_orders_once(spark, data_dir, monkeypatch):
     plan = _plan(jobs.findings_by_customer(spark, f"{data_dir}/sf0.001"))
     # One shuffle for the months, one for the methods; the groups' records need no other.
     assert plan.count("Exchange hashpartitioning(customer_id") + plan.count("REPARTITION_BY_COL") <= 5
+
+
+def test_only_customers_with_replies_get_records(spark, data_dir, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(jobs.invented_figures, "invented_figures", lambda found, replies: seen.update(found=found, replies=replies))
+    jobs.reply_invented_figures(spark, f"{data_dir}/sf0.01")
+    of = lambda df: {r[0] for r in df.filter("scope = 'customer'").select("scope_value").collect()}
+    assert of(seen["found"]) and of(seen["found"]) <= of(seen["replies"])
