@@ -128,3 +128,13 @@ def test_only_customers_with_replies_get_records(spark, data_dir, monkeypatch):
     jobs.reply_invented_figures(spark, f"{data_dir}/sf0.01")
     of = lambda df: {r[0] for r in df.filter("scope = 'customer'").select("scope_value").collect()}
     assert of(seen["found"]) and of(seen["found"]) <= of(seen["replies"])
+
+
+def test_customer_texts_are_searched_once(spark, data_dir):
+    from orderlens.plans.findings import build_findings
+    from orderlens.plans.narrative import checked_templates
+
+    shop = load_shop(spark, f"{data_dir}/sf0.001")
+    found = build_findings(shop.orders, shop.products, shop.customers, "category")
+    plan = checked_templates(found, ["category"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("contains(") == 1
