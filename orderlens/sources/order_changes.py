@@ -22,12 +22,20 @@ VERSIONS = "order_id string, version struct<changed_at: timestamp, change_id: bi
 
 
 def create_change_store(spark: SparkSession, path: str, orders: DataFrame) -> None:
-    """A change store at a new path, holding each order id of ``orders`` once (of unequal copies the smallest row)."""
-    once = orders.groupBy("order_id").agg(F.min(F.struct(*ORDER.names)).alias("row")).select("row.*")
-    with_month(once).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{path}/orders")
+    """A change store at a new path, holding each order id of ``orders`` once."""
+    with_month(one_per_id(orders)).write.partitionBy(MONTH).parquet(f"{path}/orders")
     spark.createDataFrame([], VERSIONS).write.parquet(f"{path}/versions")
 
 
+def one_per_id(orders: DataFrame) -> DataFrame:
+    """Each order id once, of unequal copies the smallest row.
+
+    Few orders have copies. Dealt out by id first, they are sorted once and in small shares.
+    """
+    row = F.min(F.struct(*[c for c in ORDER.names if c != "order_id"])).alias("row")
+    return orders.select(*ORDER.names).repartition("order_id").groupBy("order_id").agg(row).select("order_id", "row.*")
+
+
 def stored_orders(spark: SparkSession, path: str) -> DataFrame:
     """The orders of a change store as they are now."""
     return read_months(spark, f"{path}/orders", ORDER).filter("order_id is not null").drop(MONTH)

@@ -16,7 +16,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.functions.expressions import year_month
 from orderlens.operators.reports import loyalty_tier
-from orderlens.session import materialize
 from orderlens.sources.tables import conform
 
 # Column definitions of the stored tables, in table order.
@@ -167,13 +166,14 @@ def merge_orders(spark: SparkSession, path: str, batch: DataFrame, version: str
 
 def rewrite_months(spark: SparkSession, path: str, stored: DataFrame, months: list[str],
                    replaced: DataFrame, rows: DataFrame) -> None:
-    """Write ``months`` of the store at ``path`` again: without the order ids ``replaced``, and with ``rows``."""
+    """Write ``months`` of the store at ``path`` again: without the order ids ``replaced``, and with ``rows``.
+
+    ``stored`` is read from the same folders. Spark replaces them only after all new files are written.
+    """
     if not months:
         return
     kept = stored.filter(F.col(MONTH).isin(months)).join(replaced, "order_id", "left_anti").filter("order_id is not null")
     # A row without an id keeps a month's folder in the overwrite when its last order has moved away.
     marks = spark.createDataFrame([(m,) for m in months], f"{MONTH} string")
     new = kept.unionByName(rows).unionByName(marks, allowMissingColumns=True)
-    # Stored before the months that it was read from are replaced.
-    (materialize(new, name="merged-months").hint("rebalance", MONTH)  # splits busy months, joins quiet ones
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)

@@ -64,6 +64,14 @@ def test_changes_take_effect_once_and_in_order(spark):
     assert rows(order_changes.stored_orders(spark, at_once)) == end
 
 
+def test_orders_are_dealt_out_before_they_are_sorted(spark):
+    orders = spark.createDataFrame([order("O1", 2, 1), order("O1", 1, 9), order("O2", 1, 2)], ORDER)
+    once = order_changes.one_per_id(orders)
+    assert rows(once) == rows(spark.createDataFrame([order("O1", 1, 9), order("O2", 1, 2)], ORDER))
+    before_shuffle = once._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
+
+
 def test_past_findings_equal_those_of_the_orders_loaded_by_then(spark, data_dir):
     shop = load_shop(spark, f"{data_dir}/odd")
     found = materialize(findings_history(shop.orders, shop.products, shop.customers, materialize))
