@@ -7,8 +7,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import joins, reports
+from orderlens.functions.expressions import WHITESPACE_CLASS, normalize_text
+from orderlens.operators import cleaning, joins, reports
 from orderlens.sources.tables import load_shop
+from tests.conftest import rows
 
 
 @pytest.mark.parametrize("source", ["sf0.01", "odd", "empty"])
@@ -30,3 +32,20 @@ def test_shared_sums_give_the_same_reports(spark, data_dir, source):
         rows = df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
         assert sorted(together.get(name, [])) == sorted(r[0] for r in rows), name
     assert all(isinstance(json.loads(row), dict) for rows in together.values() for row in rows)
+
+
+def _before_shuffle(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+
+
+def test_orders_are_dealt_out_before_they_are_counted(spark, data_dir):
+    orders = load_shop(spark, f"{data_dir}/odd").orders
+    counted = cleaning.counted_orders(orders)
+    assert "Aggregate" not in _before_shuffle(counted)
+    assert rows(counted) == rows(cleaning.natural_key_groups(orders).select(*counted.columns))
+
+
+def test_trimmed_characters_are_those_of_the_white_space_class(spark):
+    chars = spark.createDataFrame([(chr(i),) for i in range(1, 0x3100)], "c string")
+    trimmed = chars.filter(normalize_text("c") == "")
+    assert rows(trimmed) == rows(chars.filter(F.col("c").rlike(f"^{WHITESPACE_CLASS}$")))
