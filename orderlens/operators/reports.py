@@ -198,9 +198,10 @@ def raw_order_reports(orders: DataFrame, customers: DataFrame, products: DataFra
     """All nine raw reports as one run: (report, row as JSON).
 
     The orders are read once, into sums per customer and product that are
-    stored and shared by the reports. Missing values are written as JSON nulls.
+    stored and shared by the reports. Few orders share both, so they are dealt
+    out by them before they are summed, not summed per input file first. Missing values are written as JSON nulls.
     """
-    sums = materialize(order_sums(orders), name="order-sums")
+    sums = materialize(order_sums(orders.repartition("customer_id", "product_id")), name="order-sums")
     valued = _value_of(sums, products)
     spend = _spend(valued.groupBy("customer_id").agg(F.sum("v").alias("s")), customers)
     reports = {

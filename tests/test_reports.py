@@ -38,6 +38,14 @@ def _before_shuffle(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
 
 
+def test_orders_are_dealt_out_before_they_are_summed(spark, data_dir, monkeypatch):
+    t = load_shop(spark, f"{data_dir}/odd")
+    stored = []
+    monkeypatch.setattr(reports, "materialize", lambda df, name: stored.append(df) or df)
+    reports.raw_order_reports(t.orders, t.customers, t.products)
+    assert "Aggregate" not in _before_shuffle(stored[0])
+
+
 def test_orders_are_dealt_out_before_they_are_counted(spark, data_dir):
     orders = load_shop(spark, f"{data_dir}/odd").orders
     counted = cleaning.counted_orders(orders)
