@@ -8,9 +8,9 @@ micro-batch that is replayed after a failure writes nothing twice.
 * ``start_clean_ingest``: normalises payment methods and keeps one row per
   natural key, the first to arrive (earliest ``loaded_at``, then smallest
   ``order_id``), however late a repeat arrives. It also writes an alert for
-  every double-submitted order, naming the order it repeats. Within a
-  micro-batch the first row per key is one grouped ``min`` (map-side
-  pre-aggregated); across batches the stored clean table is the keyed
+  every double-submitted order, naming the order it repeats. Few orders are
+  repeated, so hashes of the keys are counted first and only orders whose
+  hash occurs again are sorted into groups; across batches the stored clean table is the keyed
   state. Of it, only the order months that the batch holds are read, and only
   rows whose key has the hash of one in the batch are compared in full. Replaying a batch finds its rows already stored and adds none.
 * ``start_running_aggregate``: a streaming ``groupBy`` in update mode (state
@@ -84,21 +84,41 @@ def clean_batch(batch: DataFrame, clean_path: str, alerts_path: str) -> None:
     months = [r[0] for r in orders.select(PARTITION).distinct().collect()]
     touched = F.col(PARTITION).isin(months)
 
-    order = F.struct("loaded_at", "order_id")
-    groups = orders.groupBy(*NATURAL_KEY, PARTITION).agg(
-        F.min(order).alias("first"), F.max(order).alias("last"), F.count(F.lit(1)).alias("group_rows"))
-    known = _stored_firsts(orders, _read_if_present(spark, clean_path, CLEAN_SCHEMA).filter(touched))
-    stored = F.when(F.col("s.order_id").isNotNull(), F.struct("s.loaded_at", "s.order_id"))
-    groups = (groups.alias("b").join(known.alias("s"), _key_match("b", "s"), "left")
-              .select("b.*", stored.alias("stored")).persist())
+    stored = _read_if_present(spark, clean_path, CLEAN_SCHEMA).filter(touched)
+    known = _stored_firsts(orders, stored)
+    marked = _mark_repeated(orders, known).persist()
     try:
-        (groups.filter(F.col("stored").isNull()).select(*NATURAL_KEY, PARTITION, "first.*").select(*ORDER_COLUMNS, PARTITION)
+        several = marked.filter("repeated").drop("repeated")
+        groups = _batch_groups(several, known)
+        firsts = groups.filter(F.col("stored").isNull()).select(*NATURAL_KEY, PARTITION, "first.*")
+        (marked.filter("repeated is null").drop("repeated").unionByName(firsts).select(*ORDER_COLUMNS, PARTITION)
          .write.mode("append").partitionBy(PARTITION).parquet(clean_path))
         seen = _read_if_present(spark, alerts_path, ALERT_SCHEMA).filter(touched).select("order_id", PARTITION)
-        (_repeats(orders, groups).join(seen, ["order_id", PARTITION], "left_anti")
+        (_repeats(several, groups).join(seen, ["order_id", PARTITION], "left_anti")
          .write.mode("append").partitionBy(PARTITION).parquet(alerts_path))
     finally:
-        groups.unpersist()
+        marked.unpersist()
+
+
+def _mark_repeated(orders: DataFrame, known: DataFrame) -> DataFrame:
+    """``orders`` with ``repeated``: true if the hash of the natural key occurs again in them or in ``known``, else NULL.
+
+    Orders stream past the hashes that occur again, so no task sorts them.
+    """
+    key = F.xxhash64(PARTITION, *NATURAL_KEY).alias("key")
+    again = materialize(orders.select(key).groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
+                        .union(known.select(key)).distinct().withColumn("repeated", F.lit(True)), name="repeated-keys")
+    return orders.withColumn("key", key).join(again.hint("shuffle_hash"), "key", "left").drop("key")
+
+
+def _batch_groups(orders: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per natural key of ``orders``: its first and last order, their number and the stored first one, if any."""
+    order = F.struct("loaded_at", "order_id")
+    groups = orders.groupBy(*NATURAL_KEY, PARTITION).agg(
+        F.min(order).alias("first"), F.max(order).alias("last"), F.count(F.lit(1)).alias("group_rows"))
+    stored = F.when(F.col("s.order_id").isNotNull(), F.struct("s.loaded_at", "s.order_id"))
+    return materialize(groups.alias("b").join(known.alias("s"), _key_match("b", "s"), "left")
+                       .select("b.*", stored.alias("stored")), name="repeated-orders")
 
 
 def _stored_firsts(orders: DataFrame, stored: DataFrame) -> DataFrame:

@@ -188,6 +188,14 @@ def test_a_batch_meets_only_the_stored_orders_of_its_keys(spark, data_dir):
     assert rows(orders_stream._stored_firsts(batch, orders)) == rows(batch)
 
 
+def test_only_repeated_orders_of_a_batch_are_grouped(spark):
+    row = lambda i, customer: (f"O{i}", customer, "P1", dt.date(2025, 1, 9), 1, None, "CARD", 4, 0, dt.datetime(2025, 1, 9), "2025-01")
+    orders = spark.createDataFrame([row(1, "C1"), row(2, "C2"), row(3, "C2"), row(4, None), row(5, "C3")], orders_stream.CLEAN_SCHEMA)
+    known = spark.createDataFrame([row(0, "C3")], orders_stream.CLEAN_SCHEMA)
+    marked = orders_stream._mark_repeated(orders, known)
+    assert {r["order_id"]: r["repeated"] for r in marked.collect()} == {"O1": None, "O2": True, "O3": True, "O4": None, "O5": True}
+
+
 def test_orders_repeated_many_times_and_later_are_all_alerted(spark):
     def batch(*ids: int):
         return spark.createDataFrame([(f"O{i}", "C1", "P1", dt.date(2025, 1, 9), 1, None, " card" if i % 2 else "CARD", 4, 0,
